@@ -58,3 +58,29 @@ def day_range(ts: Column, start=None, end=None) -> Column:
     if end is not None:
         cond = cond & (ts < F.date_add(date_lit(end), 1).cast("timestamp"))
     return cond
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise functions of a module by value when they run in Python
+    workers, so executors need no installed copy of this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(module_name)
+    if module is not None:
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except Exception:
+            pass
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a DataFrame to the session's checkpoint folder and continue
+    from the written copy. Used where a plan would otherwise recompute a
+    shared input in several branches; it also cuts the lineage, so a lost
+    executor does not replay the upstream stages."""
+    from stocklens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

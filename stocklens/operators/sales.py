@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.operators.catalog import active_products
-from stocklens.operators.common import day_range, small, ts_lit
+from stocklens.operators.common import day_range, ship_by_value, small, ts_lit
 
 _PERIODS = {
     "daily": lambda ts: F.to_date(ts),
@@ -223,3 +223,6 @@ def daily_demand(sales_data: DataFrame) -> DataFrame:
     """Total quantity sold per product and sale date, every row counted."""
     return (sales_data.groupBy("product_id", "sale_date")
             .agg(F.sum("quantity_sold").cast("bigint").alias("quantity")))
+
+
+ship_by_value(__name__)
