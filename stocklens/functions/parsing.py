@@ -132,3 +132,26 @@ def js_number(f: Field) -> Column:
 
 def finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
+
+def js_number_of_text(text: Column) -> Column:
+    """``Number(text)`` for a text value (a path parameter, say), as a double."""
+    t = js_trim(text)
+    nan = F.lit(float("nan"))
+    return (F.when(text.isNull(), F.lit(None).cast("double"))
+            .when(t == F.lit(""), F.lit(0.0))
+            .when(t.rlike(_DECIMAL_WHOLE), t.try_cast("double"))
+            .when(t.rlike(r"^\+?Infinity$"), F.lit(float("inf")))
+            .when(t == F.lit("-Infinity"), F.lit(float("-inf")))
+            .when(t.rlike(r"^0[xX][0-9a-fA-F]+$"),
+                  F.conv(F.substring(t, 3, 64), 16, 10).try_cast("double"))
+            .when(t.rlike(r"^0[oO][0-7]+$"), F.conv(F.substring(t, 3, 64), 8, 10).try_cast("double"))
+            .when(t.rlike(r"^0[bB][01]+$"), F.conv(F.substring(t, 3, 64), 2, 10).try_cast("double"))
+            .otherwise(nan))
+
+
+def positive_whole(x: Column) -> Column:
+    """A double that is a positive integer, as bigint; else NULL
+    (``Number.isInteger(x) && x > 0``)."""
+    ok = finite(x) & (x > F.lit(0.0)) & (x == F.floor(x).cast("double"))
+    return F.when(ok, x.try_cast("bigint"))
