@@ -25,9 +25,19 @@ def parse_body(body: Column) -> Column:
 
 
 class Field:
-    """One key of a parsed body, with typed accessors."""
+    """One key of a parsed body, with typed accessors.
 
-    def __init__(self, v: Column, key: str):
+    Built from a VARIANT column, each accessor repeats the lookup; built
+    with :func:`stage_fields`, the lookups are computed once into columns
+    and the accessors refer to those, which keeps generated code small.
+    """
+
+    def __init__(self, v: Column | None, key: str, staged: str | None = None):
+        if staged is not None:
+            self.raw = F.col(f"{staged}_raw")
+            self.kind = F.col(f"{staged}_kind")
+            self.text = F.col(f"{staged}_text")
+            return
         self.raw = F.try_variant_get(v, f"$.{key}", "variant")
         self.kind = F.schema_of_variant(self.raw)
         self.text = F.try_variant_get(v, f"$.{key}", "string")
@@ -75,6 +85,23 @@ class Field:
         return F.when(self.missing, F.lit(None).cast("string")).otherwise(self.text)
 
 
+def stage_fields(df, keys, body: str = "body", prefix: str = "_f"):
+    """Parse ``body`` once and add raw value, JSON type and text columns for
+    each key. Returns the new DataFrame and a :class:`Field` per key."""
+    v = parse_body(F.col(body))
+    staged = df.withColumn(f"{prefix}_v", v)
+    cols = {}
+    for k in keys:
+        name = f"{prefix}_{k}"
+        raw = F.try_variant_get(F.col(f"{prefix}_v"), f"$.{k}", "variant")
+        cols[f"{name}_raw"] = raw
+        cols[f"{name}_text"] = F.try_variant_get(F.col(f"{prefix}_v"), f"$.{k}", "string")
+    staged = staged.withColumns(cols)
+    staged = staged.withColumns({f"{prefix}_{k}_kind": F.schema_of_variant(F.col(f"{prefix}_{k}_raw"))
+                                 for k in keys})
+    return staged, {k: Field(None, k, staged=f"{prefix}_{k}") for k in keys}
+
+
 def leading_int(text: Column) -> Column:
     """``parseInt(text, 10)``: optional sign and leading digits after blanks.
 

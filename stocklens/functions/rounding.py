@@ -39,3 +39,21 @@ def two_decimal_text(x: Column) -> Column:
     """Shortest text of a two-decimal value: 4, 4.5, 4.44, 0, -2.5."""
     text = x.cast("decimal(20,2)").cast("string")
     return F.regexp_replace(text, r"\.?0+$", "")
+
+
+def r2_array(x):
+    """The same rounding for NumPy arrays, for code running in Python
+    workers (model forecasts)."""
+    import numpy as np
+
+    x = np.asarray(x, dtype="float64")
+    ax = np.abs(x)
+    m = ax * 100.0
+    c = ax * _SPLIT
+    hi = c - (c - ax)
+    err = (hi * 100.0 - m) + (ax - hi) * 100.0
+    fm = np.floor(m)
+    frac = m - fm
+    up = (frac > 0.5) | ((frac == 0.5) & (err >= 0.0))
+    rounded = (fm + np.where(up, 1.0, 0.0)) / 100.0
+    return np.where(x < 0, -rounded, rounded)

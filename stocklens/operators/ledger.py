@@ -27,7 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklens.functions.parsing import Field, cents, leading_decimal_text, parse_body, positive_int
+from stocklens.functions.parsing import (Field, cents, leading_decimal_text, parse_body,
+                                         positive_int, stage_fields)
 from stocklens.functions.text import blank_to_null, js_trim
 from stocklens.operators.common import distinct_requests, materialize, ship_by_value
 
@@ -41,10 +42,10 @@ TARGET_BUCKETS = 1024
 def parse_movements(requests: DataFrame) -> DataFrame:
     """One row per distinct request with its parsed values and the first
     failing rule (``reject_reason``), NULL when the body is well formed."""
-    req = distinct_requests(requests)
-    v = parse_body(F.col("body"))
-    pid, qty, price = Field(v, "product_id"), Field(v, "quantity"), Field(v, "unit_price")
-    ref, notes = Field(v, "reference_number"), Field(v, "notes")
+    req, f = stage_fields(distinct_requests(requests),
+                          ("product_id", "quantity", "unit_price", "reference_number", "notes"))
+    pid, qty, price = f["product_id"], f["quantity"], f["unit_price"]
+    ref, notes = f["reference_number"], f["notes"]
     parsed_pid = positive_int(pid.text)
     parsed_qty = positive_int(qty.text).try_cast("int")
     price_text = leading_decimal_text(price.text)
