@@ -61,16 +61,16 @@ def day_range(ts: Column, start=None, end=None) -> Column:
 
 
 def ship_by_value(module_name: str) -> None:
-    """Serialise functions of a module by value when they run in Python
-    workers, so executors need no installed copy of this package."""
+    """Serialise this package's functions by value when they run in Python
+    workers, so executors need no installed copy of the package."""
     import sys
 
     from pyspark import cloudpickle
 
-    module = sys.modules.get(module_name)
-    if module is not None:
+    package = sys.modules.get(module_name.split(".")[0])
+    if package is not None:
         try:
-            cloudpickle.register_pickle_by_value(module)
+            cloudpickle.register_pickle_by_value(package)
         except Exception:
             pass
 
