@@ -42,7 +42,13 @@ TARGET_BUCKETS = 1024
 def parse_movements(requests: DataFrame) -> DataFrame:
     """One row per distinct request with its parsed values and the first
     failing rule (``reject_reason``), NULL when the body is well formed."""
-    req, f = stage_fields(distinct_requests(requests),
+    return parse_movements_rows(distinct_requests(requests))
+
+
+def parse_movements_rows(requests: DataFrame) -> DataFrame:
+    """Parsed values and first failing rule of every request row, copies
+    included (for streams, where copies are dropped by state)."""
+    req, f = stage_fields(requests,
                           ("product_id", "quantity", "unit_price", "reference_number", "notes"))
     pid, qty, price = f["product_id"], f["quantity"], f["unit_price"]
     ref, notes = f["reference_number"], f["notes"]
