@@ -16,8 +16,21 @@ from pyspark.sql import functions as F
 _SPLIT = 134217729.0  # 2**27 + 1, Dekker's splitting constant for doubles
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``body`` on ``value`` bound once to a lambda variable.
+
+    ``body`` may use its argument many times without copying the
+    expression tree of ``value``, so nested roundings stay small.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def r2(x: Column) -> Column:
     """Round a double to cents the way ``Number(x.toFixed(2))`` does."""
+    return let(x, _r2)
+
+
+def _r2(x: Column) -> Column:
     ax = F.abs(x)
     m = ax * F.lit(100.0)
     c = ax * F.lit(_SPLIT)
@@ -32,7 +45,7 @@ def r2(x: Column) -> Column:
 
 def floor_zero(x: Column) -> Column:
     """``Math.max(0, x)`` without producing a negative zero."""
-    return F.when(x > F.lit(0.0), x).otherwise(F.lit(0.0))
+    return let(x, lambda v: F.when(v > F.lit(0.0), v).otherwise(F.lit(0.0)))
 
 
 def two_decimal_text(x: Column) -> Column:

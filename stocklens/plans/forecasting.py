@@ -55,9 +55,9 @@ def forecast_vs_actuals(spark: SparkSession, root: str) -> DataFrame:
 FORECAST_VS_ACTUALS_SQL = """
 WITH f AS (
   SELECT product_id, forecast_date,
-         arg_max(predicted_demand, (generated_at, forecast_id)) AS predicted_demand,
-         arg_max(confidence_lower, (generated_at, forecast_id)) AS confidence_lower,
-         arg_max(confidence_upper, (generated_at, forecast_id)) AS confidence_upper
+         arg_max_null(predicted_demand, (generated_at, forecast_id)) AS predicted_demand,
+         arg_max_null(confidence_lower, (generated_at, forecast_id)) AS confidence_lower,
+         arg_max_null(confidence_upper, (generated_at, forecast_id)) AS confidence_upper
   FROM forecasts WHERE forecast_date < DATE '2026-01-01' GROUP BY product_id, forecast_date),
 a AS (SELECT product_id, sale_date, sum(quantity_sold) AS q FROM sales_data GROUP BY 1, 2)
 SELECT f.product_id, f.forecast_date, f.predicted_demand,

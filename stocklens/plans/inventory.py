@@ -155,7 +155,8 @@ def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 STOCK_RECONCILIATION_SQL = """
 WITH last AS (
-  SELECT product_id, max(date) AS last_date, arg_max(closing_stock, date) AS last_closing_stock
+  SELECT product_id, max(date) AS last_date,
+         arg_max_null(closing_stock, (date, history_id)) AS last_closing_stock
   FROM stock_history GROUP BY product_id)
 SELECT p.product_id, p.current_stock, l.last_date, l.last_closing_stock,
        CAST(p.current_stock AS BIGINT) - l.last_closing_stock AS difference,
