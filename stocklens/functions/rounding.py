@@ -26,11 +26,12 @@ def let(value: Column, body) -> Column:
 
 
 def r2(x: Column) -> Column:
-    """Round a double to cents the way ``Number(x.toFixed(2))`` does."""
-    return let(x, _r2)
+    """Round a double to cents the way ``Number(x.toFixed(2))`` does.
 
-
-def _r2(x: Column) -> Column:
+    The formula uses its input several times, so apply it to a column (or
+    a small expression); stage nested inputs into their own columns first,
+    or use :func:`r2_bound`.
+    """
     ax = F.abs(x)
     m = ax * F.lit(100.0)
     c = ax * F.lit(_SPLIT)
@@ -43,9 +44,16 @@ def _r2(x: Column) -> Column:
     return F.when(x < F.lit(0.0), -rounded).otherwise(rounded)
 
 
+def r2_bound(x: Column) -> Column:
+    """:func:`r2` of an arbitrary expression, bound once to a lambda
+    variable so that nesting does not multiply the expression tree. Costs
+    an interpreted lambda call per row; prefer staging columns."""
+    return let(x, r2)
+
+
 def floor_zero(x: Column) -> Column:
     """``Math.max(0, x)`` without producing a negative zero."""
-    return let(x, lambda v: F.when(v > F.lit(0.0), v).otherwise(F.lit(0.0)))
+    return F.when(x > F.lit(0.0), x).otherwise(F.lit(0.0))
 
 
 def two_decimal_text(x: Column) -> Column:

@@ -95,38 +95,59 @@ def volatility(std: Column, recent: Column) -> Column:
 
 
 def accuracy(vol: Column) -> Column:
+    """``vol`` must be a column: the rounding repeats its input."""
     score = r2(F.lit(95.0) - vol * F.lit(12.0))
     return F.greatest(F.lit(55.0), F.least(F.lit(96.0), score))
 
 
 def prediction(recent: Column, trend: Column, d: Column) -> Column:
+    """Day-d prediction; inputs are columns or lambda variables, so the
+    rounding's repeated input stays small."""
     return floor_zero(r2(recent + trend * (d.cast("double") / F.lit(7.0))))
 
 
-def band(p: Column, vol: Column) -> tuple[Column, Column]:
-    delta = F.greatest(F.lit(1.0), r2(p * (F.lit(0.18) + vol * F.lit(0.05))))
-    return floor_zero(r2(p - delta)), r2(p + delta)
-
-
 def prediction_array(stats: DataFrame, days: int) -> Column:
     """Date-ordered array of the H predictions of a demand_stats row."""
-    recent, trend = F.col("recent_average"), F.col("trend")
-    return F.transform(F.sequence(F.lit(1), F.lit(days)), lambda d: prediction(recent, trend, d))
+    return predictions(F.col("recent_average"), F.col("trend"), days)
+
+
+def predictions(recent: Column, trend: Column, days: int) -> Column:
+    """The H predictions as an array. Lambda bodies are evaluated without
+    code generation, so each step maps over the previous array and the
+    rounding only ever repeats a lambda variable."""
+    raw = F.transform(F.sequence(F.lit(1), F.lit(days)),
+                      lambda d: recent + trend * (d.cast("double") / F.lit(7.0)))
+    return F.transform(F.transform(raw, r2), floor_zero)
 
 
 def demand_forecast(stats: DataFrame, days: int = 30, as_of="2026-01-01") -> DataFrame:
-    """One row per product of ``stats`` and future day d = 1..H."""
+    """One row per product of ``stats`` and future day d = 1..H.
+
+    The predictions and the band half-widths are built per product as
+    arrays and exploded together, so filters on the output stop at the
+    explode instead of being rewritten into the rounding arithmetic.
+    """
     check_horizon(days)
-    exploded = stats.select("product_id", "recent_average", "trend", "volatility",
-                            "model_accuracy",
-                            F.explode(F.sequence(F.lit(1), F.lit(days))).alias("d"))
-    p = prediction(F.col("recent_average"), F.col("trend"), F.col("d"))
-    with_p = exploded.withColumn("predicted_demand", p)
-    lower, upper = band(F.col("predicted_demand"), F.col("volatility"))
-    return with_p.select(
-        "product_id", F.date_add(date_lit(as_of), F.col("d")).alias("forecast_date"),
-        "predicted_demand", lower.alias("confidence_lower"), upper.alias("confidence_upper"),
-        "model_accuracy")
+    k = F.lit(0.18) + F.col("volatility") * F.lit(0.05)
+    p = predictions(F.col("recent_average"), F.col("trend"), days)
+    per_product = stats.select(
+        "product_id", "model_accuracy", p.alias("_p"),
+        F.transform(F.transform(p, lambda x: x * k), r2).alias("_d"))
+    rows = per_product.select(
+        "product_id", "model_accuracy",
+        F.posexplode(F.arrays_zip(F.col("_p").alias("p"), F.col("_d").alias("d")))
+        .alias("_i", "_e"))
+    # The prediction and the band's half-width are whole cents, so the band
+    # edges are exact in integer cents: rounding p -/+ delta to cents gives
+    # the same doubles as the double subtraction followed by rounding.
+    cents_p = F.round(F.col("_e.p") * F.lit(100.0)).cast("long")
+    cents_d = F.round(F.greatest(F.lit(1.0), F.col("_e.d")) * F.lit(100.0)).cast("long")
+    lower = (cents_p - cents_d).cast("double") / F.lit(100.0)
+    upper = (cents_p + cents_d).cast("double") / F.lit(100.0)
+    return rows.select(
+        "product_id", F.date_add(date_lit(as_of), F.col("_i") + 1).alias("forecast_date"),
+        F.col("_e.p").alias("predicted_demand"), floor_zero(lower).alias("confidence_lower"),
+        upper.alias("confidence_upper"), "model_accuracy")
 
 
 def stockout_risk(stats: DataFrame, products: DataFrame, days: int = 30,
@@ -226,9 +247,7 @@ def forecast_backtest(products: DataFrame, sales_data: DataFrame, first_cutoff="
     stats = series_stats(F.col("series"))
     cut = cut.select("product_id", "actual", stats["recent"].alias("recent"),
                      stats["previous"].alias("previous"))
-    preds = F.transform(F.sequence(F.lit(1), F.lit(days)),
-                        lambda d: prediction(F.col("recent"),
-                                             F.col("recent") - F.col("previous"), d))
+    preds = predictions(F.col("recent"), F.col("recent") - F.col("previous"), days)
     cut = cut.withColumn("predicted", _sum(preds))
     return (cut.groupBy("product_id")
             .agg(F.count(F.lit(1)).cast("int").alias("cutoffs"),
