@@ -30,8 +30,16 @@ def small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request: redelivered copies share ``seq`` and content."""
-    return requests.dropDuplicates(["seq"])
+    """One row per request: redelivered copies share ``seq`` and content.
+
+    Requests are hash-partitioned by ``seq`` into the session's shuffle
+    partition count before de-duplication. The per-row work that follows
+    (JSON parsing, validation) then runs on that many tasks however few
+    files the requests arrived in, and the de-duplication needs no second
+    exchange.
+    """
+    parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return requests.repartition(parts, "seq").dropDuplicates(["seq"])
 
 
 def ts_lit(value) -> Column:
@@ -83,4 +91,8 @@ def materialize(df: DataFrame) -> DataFrame:
     from stocklens.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
