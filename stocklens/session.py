@@ -46,10 +46,11 @@ def configure(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for written intermediate tables and stream checkpoints.
 
-    On a cluster this is the folder the cluster names in
-    ``spark.checkpoint.dir`` (or the one set on the SparkContext). Only when
-    neither is set, as in local tests, a fresh local folder is created and
-    registered as the checkpoint folder.
+    This is the folder the cluster names in ``spark.checkpoint.dir`` (or the
+    one set on the SparkContext). When neither is set, a folder under the
+    session's warehouse location is used on a cluster, and a fresh local
+    folder in local mode (as in tests); it is then registered as the
+    checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -58,7 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        configured = tempfile.mkdtemp(prefix="stocklens-ckpt-")
+        if spark.sparkContext.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="stocklens-ckpt-")
+        else:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            configured = f"{warehouse}/_stocklens_checkpoints/{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(configured)
     return str(configured).rstrip("/")
 
