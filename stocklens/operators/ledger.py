@@ -118,16 +118,21 @@ def duplicate_references(requests: DataFrame, tx: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ running sums
 
-def seq_buckets(df: DataFrame, order_col: str, target: int = TARGET_BUCKETS) -> Column:
+def seq_buckets(df: DataFrame, order_col: str, target: int = TARGET_BUCKETS,
+                rows_per_bucket: int = 1_000_000) -> Column:
     """Bucket number of ``order_col`` such that buckets follow its order.
 
-    The width comes from the column's range, so a key spread over the whole
-    range is cut into at most ``target`` pieces.
+    The width comes from the column's range and the row count: at least
+    ``target`` buckets, and more as the table grows, so that a bucket holds
+    about ``rows_per_bucket`` rows of the whole table. A key spread over
+    the range (a hot product) is cut into that many pieces.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                    F.count(F.lit(1)).alias("n")).first()
     lo = int(bounds["lo"] or 0)
     hi = int(bounds["hi"] or 0)
-    width = max(1, (hi - lo) // max(1, target) + 1)
+    buckets = max(int(target), int(bounds["n"] or 0) // max(1, int(rows_per_bucket)) + 1)
+    width = max(1, (hi - lo) // buckets + 1)
     return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
 
 

@@ -88,5 +88,27 @@ def page_info(tx: DataFrame, limit=50) -> DataFrame:
                   F.lit(size).cast("int").alias("page_limit"))
 
 
-__all__ = ["transaction_history", "transaction_report", "transaction_report_page",
-           "page_info", "clamp_limit"]
+
+
+def paginate(df: DataFrame, order: list, page=1, limit=20, high: int | None = None) -> DataFrame:
+    """One page of any DataFrame: sort by ``order`` (columns), skip
+    ``(page - 1) * limit`` rows and take ``limit``. A negative page or
+    limit is an error; ``high`` clamps the limit when given. Planned as a
+    bounded top-k per task."""
+    page_no, size = int(page), int(limit)
+    if page_no < 1 or size < 0:
+        raise ValueError("page must be at least 1 and limit non-negative")
+    if high is not None:
+        size = max(1, min(int(high), size))
+    return df.orderBy(*order).offset((page_no - 1) * size).limit(size)
+
+
+def count_pages(df: DataFrame, limit=20) -> DataFrame:
+    """Row count and page count of a (filtered) DataFrame for a page size."""
+    size = int(limit)
+    if size < 1:
+        raise ValueError("limit must be at least 1")
+    total = F.count(F.lit(1))
+    return df.agg(total.alias("total"),
+                  F.ceil(total / F.lit(float(size))).cast("bigint").alias("total_pages"),
+                  F.lit(size).cast("int").alias("page_limit"))

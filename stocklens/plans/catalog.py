@@ -76,20 +76,6 @@ def unique_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
                                                  "user_requests", "users"))
 
 
-def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Load-shaped rows (SKU and category name) resolved back to ids.
-
-    The rows are the stored catalogue keyed by its natural keys, so the
-    result doubles as a round-trip check of both lookups."""
-    products, categories = read_tables(spark, root, "products", "categories")
-    rows = (products.join(categories.select("category_id", "category_name"), "category_id",
-                          "left")
-            .select("sku", "category_name"))
-    by_category = prd.resolve_keys(rows, categories, "category_name", "category_id")
-    return prd.resolve_keys(by_category, products, "sku", "product_id").select(
-        "sku", "category_name", "product_id", "category_id")
-
-
 def insert_users(spark: SparkSession, root: str) -> DataFrame:
     return usr.insert_users(*read_tables(spark, root, "user_requests", "users")).select(
         "seq", "outcome", "full_name", "email", "role")
