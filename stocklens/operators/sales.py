@@ -226,3 +226,23 @@ def daily_demand(sales_data: DataFrame) -> DataFrame:
 
 
 ship_by_value(__name__)
+
+
+def sales_ledger_gaps(sales_data: DataFrame, tx: DataFrame) -> DataFrame:
+    """Per product and day where the daily demand table and the ledger's
+    stock-out movements disagree on the quantity sold.
+
+    Both sides are aggregated per (product, day) before a full outer join
+    on that key, so the join sees one row per key and side.
+    """
+    demand = (sales_data.groupBy("product_id", F.col("sale_date").alias("day"))
+              .agg(F.sum("quantity_sold").cast("bigint").alias("demand_quantity")))
+    ledger = (out_movements(tx).groupBy("product_id", F.to_date("transaction_date").alias("day"))
+              .agg(F.sum("quantity").cast("bigint").alias("ledger_quantity")))
+    j = demand.join(ledger, ["product_id", "day"], "full_outer")
+    d = F.coalesce("demand_quantity", F.lit(0))
+    led = F.coalesce("ledger_quantity", F.lit(0))
+    return (j.where(d != led)
+            .select("product_id", "day", d.cast("bigint").alias("demand_quantity"),
+                    led.cast("bigint").alias("ledger_quantity"),
+                    (d - led).cast("bigint").alias("difference")))

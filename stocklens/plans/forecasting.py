@@ -66,3 +66,10 @@ SELECT f.product_id, f.forecast_date, f.predicted_demand,
        COALESCE(a.q, 0) BETWEEN f.confidence_lower AND f.confidence_upper AS within_band
 FROM f LEFT JOIN a ON f.product_id = a.product_id AND f.forecast_date = a.sale_date
 """
+
+
+def reorder_plan(spark: SparkSession, root: str) -> DataFrame:
+    from stocklens.operators.planning import reorder_plan as plan
+
+    products, sales = read_tables(spark, root, "products", "sales_data")
+    return plan(products, sales, HORIZON, AS_OF_DATE)

@@ -186,3 +186,14 @@ UNION ALL
 SELECT product_id, date, 'chain', prev_closing, opening_stock
 FROM h WHERE opening_stock IS NOT NULL AND rn > 1 AND opening_stock <> prev_closing
 """
+
+
+def stockout_days(spark: SparkSession, root: str) -> DataFrame:
+    return stk.stockout_days(read_table(spark, root, "stock_history"))
+
+
+STOCKOUT_DAYS_SQL = """
+SELECT product_id, strftime(date, '%Y-%m') AS month, count(*) AS snapshot_days,
+       count(CASE WHEN closing_stock <= 0 THEN 1 END) AS stockout_days
+FROM stock_history GROUP BY 1, 2
+"""

@@ -180,3 +180,21 @@ WITH r AS (
   LEFT JOIN users u ON t.created_by = u.user_id)
 SELECT * FROM r WHERE row_number BETWEEN 101 AND 150
 """
+
+
+def sales_ledger_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return sal.sales_ledger_gaps(*read_tables(spark, root, "sales_data", "transactions"))
+
+
+SALES_LEDGER_GAPS_SQL = """
+WITH d AS (SELECT product_id, sale_date AS day, sum(quantity_sold) AS q FROM sales_data
+           GROUP BY 1, 2),
+l AS (SELECT product_id, CAST(transaction_date AS DATE) AS day, sum(quantity) AS q
+      FROM transactions WHERE transaction_type = 'out' GROUP BY 1, 2)
+SELECT COALESCE(d.product_id, l.product_id) AS product_id, COALESCE(d.day, l.day) AS day,
+       CAST(COALESCE(d.q, 0) AS BIGINT) AS demand_quantity,
+       CAST(COALESCE(l.q, 0) AS BIGINT) AS ledger_quantity,
+       CAST(COALESCE(d.q, 0) - COALESCE(l.q, 0) AS BIGINT) AS difference
+FROM d FULL OUTER JOIN l ON d.product_id = l.product_id AND d.day = l.day
+WHERE COALESCE(d.q, 0) <> COALESCE(l.q, 0)
+"""

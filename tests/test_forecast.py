@@ -133,3 +133,24 @@ def test_backtest_has_every_cutoff(spark, small_root):
 
     rows = forecast_backtest(spark, small_root).collect()
     assert rows and all(r.cutoffs == 26 for r in rows)
+
+
+def test_reorder_plan_rounds_up_to_reorder_quantity(spark):
+    from stocklens.operators.planning import reorder_plan
+
+    products = spark.createDataFrame(
+        [(1, "A", "Alpha", 5, 10, 25, 2.0, 3.0, True), (2, "B", "Beta", 500, 10, 25, None, 4.0,
+                                                         True),
+         (3, "C", "Gamma", None, 0, 0, None, 1.5, True)],
+        "product_id long, sku string, product_name string, current_stock int, "
+        "reorder_level int, reorder_quantity int, cost_price double, unit_price double, "
+        "is_active boolean").selectExpr(
+        "*", "cast(cost_price as decimal(10,2)) as cp", "cast(unit_price as decimal(10,2)) as up"
+    ).drop("cost_price", "unit_price").withColumnRenamed("cp", "cost_price") \
+        .withColumnRenamed("up", "unit_price")
+    _, sales = _tables(spark, {1: [2, 3], 2: [2, 3], 3: [1, 1]}, {1: 5, 2: 500, 3: 0})
+    got = {r.product_id: r for r in reorder_plan(products, sales, 7, AS_OF.isoformat()).collect()}
+    assert set(got) == {1, 3}
+    # 7 days at 2.5 a day: 17.5 -> 18 units, plus level 10, minus stock 5.
+    assert (got[1].units_short, got[1].order_quantity, float(got[1].order_cost)) == (23, 25, 50.0)
+    assert (got[3].units_short, got[3].order_quantity, float(got[3].order_cost)) == (7, 7, 10.5)
