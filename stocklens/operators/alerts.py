@@ -104,12 +104,10 @@ def apply_stockout_changes(alerts: DataFrame, changes: DataFrame, as_of) -> Data
         "created_at",
         F.when(resolve, now).otherwise(F.col("resolved_at")).alias("resolved_at"),
         "resolved_by")
-    base = alerts.agg(F.coalesce(F.max("alert_id"), F.lit(0)).alias("_base")) \
-        .withColumn("_k", F.lit(0))
-    ins = (changes.where(F.col("action") == "insert").withColumn("_k", F.lit(0))
-           .join(F.broadcast(base), "_k"))
+    base = alerts.agg(F.coalesce(F.max("alert_id"), F.lit(0))).scalar()
+    ins = changes.where(F.col("action") == "insert")
     inserted = ins.select(
-        (F.col("_base") + F.col("product_id")).alias("alert_id"), "product_id",
+        (base + F.col("product_id")).alias("alert_id"), "product_id",
         F.lit("predicted_stockout").alias("alert_type"), "message", "severity",
         F.lit(False).alias("is_read"), F.lit(False).alias("is_resolved"),
         now.alias("created_at"), F.lit(None).cast("timestamp").alias("resolved_at"),
@@ -272,12 +270,10 @@ def apply_alert_outcomes(alerts: DataFrame, actions: DataFrame, created: DataFra
         .alias("resolved_at"),
         F.when(resolved, F.col("_res.resolved_by")).otherwise(F.col("resolved_by"))
         .alias("resolved_by"))
-    base = alerts.agg(F.coalesce(F.max("alert_id"), F.lit(0)).alias("_base")) \
-        .withColumn("_k", F.lit(0))
-    new = (created.where(F.col("outcome") == "created").withColumn("_k", F.lit(0))
-           .join(F.broadcast(base), "_k"))
+    base = alerts.agg(F.coalesce(F.max("alert_id"), F.lit(0))).scalar()
+    new = created.where(F.col("outcome") == "created")
     inserted = new.select(
-        (F.col("_base") + F.col("seq")).alias("alert_id"), "product_id", "alert_type",
+        (base + F.col("seq")).alias("alert_id"), "product_id", "alert_type",
         "message", "severity", F.lit(False).alias("is_read"), F.lit(False).alias("is_resolved"),
         F.col("received_at").alias("created_at"),
         F.lit(None).cast("timestamp").alias("resolved_at"),

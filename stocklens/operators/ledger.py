@@ -284,11 +284,9 @@ def post_movements(parsed: DataFrame, products: DataFrame, tx: DataFrame,
               .mapInPandas(_fold_tail, _FOLD_SCHEMA))
 
     outcomes = decided.unionByName(fast).unionByName(folded)
-    base_id = tx.agg(F.coalesce(F.max("transaction_id"), F.lit(0)).alias("_base_id"))
-    result = parsed.join(outcomes, "seq")
+    base_id = tx.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).scalar()
+    result = parsed.join(outcomes, "seq").withColumn("_base_id", base_id)
     posted = F.col("outcome") == "posted"
-    result = result.withColumn("_k", F.lit(0)).join(
-        F.broadcast(base_id.withColumn("_k", F.lit(0))), "_k").drop("_k")
     amount = (F.col("unit_price") * F.col("quantity")).try_cast("decimal(10,2)")
     return result.select(
         "seq", "received_at", "requested_at", "actor_id", "product_id", "transaction_type",
@@ -402,11 +400,10 @@ def replay_summary(outcomes: DataFrame, products: DataFrame) -> DataFrame:
               for o in OUTCOMES]
     per_day = (outcomes.groupBy(F.to_date("received_at").alias("run_date"))
                .agg(*counts, F.sum(signed).alias("_moved")))
-    start = products.agg(F.coalesce(F.sum("current_stock"), F.lit(0)).cast("bigint")
-                         .alias("_start")).withColumn("_k", F.lit(0))
+    start = products.agg(F.coalesce(F.sum("current_stock"), F.lit(0)).cast("bigint")).scalar()
     # One row per day: the window below runs over the calendar, not the data.
     w = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = per_day.withColumn("_k", F.lit(0)).join(F.broadcast(start), "_k")
+    days = per_day.withColumn("_start", start)
     return days.select("run_date", "posted", "invalid", "product_not_found",
                        "insufficient_stock", "duplicate_reference",
                        (F.col("_start") + F.sum("_moved").over(w)).cast("bigint")

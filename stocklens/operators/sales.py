@@ -78,7 +78,8 @@ def recent_sales(tx: DataFrame, as_of) -> DataFrame:
 def dashboard(products: DataFrame, tx: DataFrame, as_of) -> DataFrame:
     """One-row dashboard of catalogue size, stock value and recent sales.
 
-    Two one-row aggregates joined on a constant key; counts are 0, never NULL.
+    The stock aggregate carries the recent-sales aggregate as a scalar
+    subquery; counts are 0, never NULL.
     """
     stock, level = F.col("current_stock"), F.col("reorder_level")
 
@@ -90,9 +91,11 @@ def dashboard(products: DataFrame, tx: DataFrame, as_of) -> DataFrame:
         F.coalesce(F.sum(stock * F.col("unit_price")), F.lit(0)).cast("decimal(31,2)")
         .alias("total_stock_value"),
         count_if((stock > 0) & (stock <= level)).alias("low_stock_items"),
-        count_if(stock == 0).alias("out_of_stock_items")).withColumn("_k", F.lit(0))
-    sales_part = recent_sales(tx, as_of).withColumn("_k", F.lit(0))
-    return stock_part.join(F.broadcast(sales_part), "_k").drop("_k")
+        count_if(stock == 0).alias("out_of_stock_items"))
+    recent = recent_sales(tx, as_of).select(F.struct("*").alias("s")).scalar()
+    return stock_part.select("*", recent["recent_sales"].alias("recent_sales"),
+                             recent["recent_sales_transactions"]
+                             .alias("recent_sales_transactions"))
 
 
 def category_sales(tx: DataFrame, products: DataFrame, categories: DataFrame, start=None,
@@ -195,10 +198,8 @@ def approx_top_selling_products(tx: DataFrame, capacity: int = 400,
                                "product_id long, count long, total long")
     merged = summary.groupBy("product_id").agg(F.sum("count").alias("est"),
                                                F.sum("total").alias("total"))
-    total = merged.where(F.col("product_id") == -1).select(F.col("total").alias("q_total"),
-                                                           F.lit(0).alias("_k"))
-    hitters = merged.where(F.col("product_id") != -1).withColumn("_k", F.lit(0))
-    joined = hitters.join(F.broadcast(total), "_k")
+    total = merged.where(F.col("product_id") == -1).agg(F.sum("total")).scalar()
+    joined = merged.where(F.col("product_id") != -1).withColumn("q_total", total)
     return (joined.where((F.col("q_total") > 0)
                          & (F.col("est") >= F.col("q_total") * F.lit(report_share)))
             .select("product_id", F.col("est").cast("bigint").alias("quantity_sold"),

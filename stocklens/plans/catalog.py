@@ -168,13 +168,11 @@ def run_load_inventory_tables(spark: SparkSession, root: str, target: str,
         bad = (violations.where(F.col("table_name") == name)
                .select(F.col("row_id").alias(key)).distinct())
         paths[name] = write_table(df.join(bad, key, "left_anti"), f"{target}/{name}")
+        rejected = bad.agg(F.count(F.lit(1))).scalar()
         reports.append(df.agg(F.count(F.lit(1)).alias("rows_read"))
-                       .withColumn("_k", F.lit(0))
-                       .join(bad.agg(F.count(F.lit(1)).alias("rows_rejected"))
-                             .withColumn("_k", F.lit(0)), "_k")
                        .select(F.lit(name).alias("table_name"), "rows_read",
-                               (F.col("rows_read") - F.col("rows_rejected")).alias("rows_loaded"),
-                               "rows_rejected"))
+                               (F.col("rows_read") - rejected).alias("rows_loaded"),
+                               rejected.alias("rows_rejected")))
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)

@@ -107,10 +107,9 @@ def run_daily_ledger_replay(spark: SparkSession, root: str, out_dir: str,
 
 def _day_summary(outcomes: DataFrame, products: DataFrame, day) -> DataFrame:
     counts = outcomes.agg(*[F.count(F.when(F.col("outcome") == o, 1)).cast("bigint").alias(o)
-                            for o in led.OUTCOMES]).withColumn("_k", F.lit(0))
-    stock = products.agg(F.coalesce(F.sum("current_stock"), F.lit(0)).cast("bigint")
-                         .alias("total_stock")).withColumn("_k", F.lit(0))
-    return counts.join(stock, "_k").select(
+                            for o in led.OUTCOMES])
+    stock = products.agg(F.coalesce(F.sum("current_stock"), F.lit(0)).cast("bigint")).scalar()
+    return counts.withColumn("total_stock", stock).select(
         F.lit(day).cast("date").alias("run_date"), "posted", "invalid", "product_not_found",
         "insufficient_stock", "duplicate_reference", "total_stock")
 
