@@ -93,9 +93,9 @@ def dashboard(products: DataFrame, tx: DataFrame, as_of) -> DataFrame:
         count_if((stock > 0) & (stock <= level)).alias("low_stock_items"),
         count_if(stock == 0).alias("out_of_stock_items"))
     recent = recent_sales(tx, as_of).select(F.struct("*").alias("s")).scalar()
-    return stock_part.select("*", recent["recent_sales"].alias("recent_sales"),
-                             recent["recent_sales_transactions"]
-                             .alias("recent_sales_transactions"))
+    return stock_part.select("*", recent.alias("_r")).select(
+        "total_products", "total_stock_value", "low_stock_items", "out_of_stock_items",
+        "_r.recent_sales", "_r.recent_sales_transactions")
 
 
 def category_sales(tx: DataFrame, products: DataFrame, categories: DataFrame, start=None,
