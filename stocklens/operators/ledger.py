@@ -93,15 +93,11 @@ def reference_key(ref: Column) -> Column:
 
 
 def posted_references(tx: DataFrame) -> DataFrame:
-    """Distinct (product, type, reference) already used in the ledger.
-
-    Raw values are de-duplicated first (map-side, by hashing), so the
-    normalisation runs once per distinct reference after the exchange.
-    """
-    raw = (tx.where(F.col("reference_number").isNotNull())
-           .select("product_id", "transaction_type", "reference_number").distinct())
-    return (raw.select("product_id", "transaction_type",
-                       reference_key(F.col("reference_number")).alias("ref_key"))
+    """Distinct (product, type, reference) already used in the ledger;
+    repeats are combined map-side before the exchange."""
+    return (tx.where(F.col("reference_number").isNotNull())
+            .select("product_id", "transaction_type",
+                    reference_key(F.col("reference_number")).alias("ref_key"))
             .where(F.col("ref_key") != "").distinct())
 
 
