@@ -192,3 +192,41 @@ def test_stock_levels_follow_last_posting(spark, small_root):
     joined = levels.join(last, "product_id")
     assert joined.where(F.col("current_stock") != F.col("c")).count() == 0
     assert joined.where(~F.col("changed")).count() == 0
+
+
+def test_random_sequences_equal_sequential_rules(spark):
+    """Many random per-product sequences in one run: fast path and fold
+    together must give what one-at-a-time posting gives, and the posted
+    balances must chain and never go negative."""
+    import random
+
+    rng = random.Random(7)
+    rows, stocks, seq = [], {}, 0
+    for pid in range(1, 151):
+        stocks[pid] = rng.choice([0, 1, 5, 20, None])
+        for _ in range(rng.randint(1, 25)):
+            seq += rng.randint(1, 3)
+            kind = rng.choice(["in", "out", "out"])
+            body = {"product_id": pid, "quantity": rng.choice([1, 2, 3, 5, 8, 13, "4", "2x", 0])}
+            if rng.random() < 0.5:
+                body["reference_number"] = rng.choice(["R1", "r1 ", "R2", "R3", " "])
+            rows.append((seq, rng.randint(0, 3), kind, body))
+    req = _requests(spark, rows)
+    products = spark.createDataFrame(
+        [(pid, f"S{pid}", f"P{pid}", st, 5, True, T0) for pid, st in stocks.items()],
+        PRODUCT_SCHEMA)
+    stored = spark.createDataFrame(
+        [(1, 3, "out", 1, None, None, "R1", None, T0, None)], TX_SCHEMA)
+    out = led.post_movement_requests(req, products, stored)
+    got = _outcomes(out)
+    expected = plain_post(req.toPandas(), products.toPandas(), stored.toPandas())
+    assert {k: (v if v[0] == "posted" else v[0]) for k, v in got.items()} == expected
+    posted = sorted((r.product_id, r.seq, r.opening_stock, r.closing_stock, r.transaction_type,
+                     r.quantity) for r in out.collect() if r.outcome == "posted")
+    last = {}
+    for pid, _, opening, closing, kind, qty in posted:
+        assert closing == opening + (qty if kind == "in" else -qty)
+        assert closing >= 0 or kind == "in"
+        if pid in last:
+            assert opening == last[pid]
+        last[pid] = closing
