@@ -17,10 +17,10 @@ from stocklens.operators import catalog as cat
 from stocklens.operators import forecast as fc
 from stocklens.operators import ledger as led
 from stocklens.operators import sales as sal
-from stocklens.operators.common import materialize, ts_lit
+from stocklens.operators.common import materialize
 
 from stocklens.session import path_exists, run_folder
-from stocklens.sources.sinks import export_json, write_table
+from stocklens.sources.sinks import export_report, write_table
 from stocklens.sources.tables import read_table, read_tables, table_path
 
 
@@ -133,9 +133,8 @@ def run_export_inventory_report(spark: SparkSession, root: str, out_dir: str,
     folder is replaced whole on rerun."""
     report = cat.inventory_report(*read_tables(spark, root, "products", "categories"))
     rows = report.select("product_id", "sku", "product_name", "category_name",
-                         "current_stock", "stock_status", "stock_value",
-                         ts_lit(as_of).alias("generated_at"))
-    return export_json(rows, f"{out_dir}/inventory_report")
+                         "current_stock", "stock_status", "stock_value")
+    return export_report(rows, f"{out_dir}/inventory_report", as_of)
 
 
 EXPORT_SCHEMA = ("product_id bigint, sku string, product_name string, category_name string, "

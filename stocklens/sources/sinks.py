@@ -27,6 +27,14 @@ def read_written(spark: SparkSession, path: str, like: DataFrame | None = None)
     return reader.parquet(path)
 
 
+def export_report(df: DataFrame, path: str, as_of) -> str:
+    """Write report rows as JSON lines, each stamped with ``generated_at``."""
+    from pyspark.sql import functions as F
+
+    stamped = df.withColumn("generated_at", F.to_timestamp(F.lit(str(as_of))))
+    return export_json(stamped, path)
+
+
 def export_json(df: DataFrame, path: str) -> str:
     """Write rows as JSON lines (UTF-8, text unescaped), replacing the folder."""
     (df.write.mode("overwrite").option("ignoreNullFields", "false")

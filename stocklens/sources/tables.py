@@ -30,3 +30,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,
+                    partition_column: str | None = None, lower: int | None = None,
+                    upper: int | None = None, partitions: int = 64) -> DataFrame:
+    """Scan one table of a live relational database with its declared
+    schema. With ``partition_column`` (an id column) and bounds, the scan is
+    split into ``partitions`` parallel range queries instead of one."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", int(lower)).option("upperBound", int(upper))
+                  .option("numPartitions", int(partitions)))
+    df = reader.load()
+    schema = ALL_TABLES[name]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
