@@ -23,7 +23,13 @@ def _nullable(schema: T.StructType) -> T.StructType:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table under ``root`` with its declared schema."""
+    """Scan one table under ``root`` with its declared schema.
+
+    Days, months and years are UTC throughout, so the scan pins the
+    session time zone to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     schema = ALL_TABLES[name]
     return spark.read.schema(_nullable(schema)).parquet(table_path(root, name))
 
