@@ -7,7 +7,8 @@ per product inside ``applyInPandas`` on that product's daily series, which
 is bounded by the calendar rather than by the size of the sales table. A
 model that raises, or returns a wrong-sized or non-finite result, fails for
 that product alone; the product then gets the statistical forecast, and
-``model_used`` says which ran.
+``model_used`` says which ran. A model is only fitted on at least two
+distinct dates.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def _runner(model: Callable, model_name: str, days: int, as_of: str):
                                       "confidence_lower", "confidence_upper", "model_accuracy",
                                       "model_used"])
         pdf = pdf[pdf["quantity"] >= 0].sort_values("sale_date")
-        if pdf.empty:
+        if pdf["sale_date"].nunique() < 2:
             return empty
         x = np.array([(d - origin).days for d in pdf["sale_date"]], dtype="float64")
         y = pdf["quantity"].to_numpy(dtype="float64")
