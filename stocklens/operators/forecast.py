@@ -202,7 +202,17 @@ def forecast_summary(products: DataFrame, sales_data: DataFrame, days: int = 30,
     horizon as an array, the risk and the policy. Writes nothing.
     """
     check_horizon(days)
-    stats = demand_stats(products, sales_data)
+    return summary_from_stats(demand_stats(products, sales_data), products, days, as_of,
+                              min_demand, max_days)
+
+
+def summary_from_stats(stats: DataFrame, products: DataFrame, days: int = 30,
+                       as_of="2026-01-01", min_demand: float = 0.25,
+                       max_days: int = 30) -> DataFrame:
+    """:func:`forecast_summary` from already computed :func:`demand_stats`
+    rows, so a job that also needs the daily rows computes the statistics
+    once."""
+    check_horizon(days)
     preds = stats.select("product_id", "recent_average", "model_accuracy",
                          prediction_array(stats, days).alias("_p"))
     header = active_products(products).select("product_id", "sku", "product_name",

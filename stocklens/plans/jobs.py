@@ -162,10 +162,10 @@ def run_forecast(spark: SparkSession, root: str, out_dir: str, days: int = 30,
     if product_ids is not None:
         ids = spark.createDataFrame([(int(i),) for i in product_ids], "product_id long")
         chosen = products.join(ids, "product_id", "left_semi")
-    stats = fc.demand_stats(chosen, sales)
+    stats = materialize(fc.demand_stats(chosen, sales))
     rows = materialize(fc.demand_forecast(stats, days, as_of)
                        .withColumn("model_used", F.lit("statistical")))
-    summary = fc.forecast_summary(chosen, sales, days, as_of)
+    summary = fc.summary_from_stats(stats, chosen, days, as_of)
     changes = al.reconcile_stockout_alerts(alerts, summary, days)
     paths = {
         "forecasts": write_table(fc.replace_forecasts(forecasts, rows, chosen, as_of),
