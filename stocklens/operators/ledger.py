@@ -304,6 +304,13 @@ def post_movement_requests(requests: DataFrame, products: DataFrame,
     return post_movements(parse_movements(requests), products, tx)
 
 
+def post_stock_in(requests: DataFrame, products: DataFrame, tx: DataFrame) -> DataFrame:
+    """Post receipts only: stock-in requests cannot overdraw, so every
+    product takes the fast path; the rules are otherwise the same."""
+    return post_movement_requests(requests.where(F.col("transaction_type") == "in"),
+                                  products, tx)
+
+
 # ------------------------------------------------- products and snapshots
 
 def ledger_rows(outcomes: DataFrame) -> DataFrame:
