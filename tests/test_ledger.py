@@ -230,3 +230,14 @@ def test_random_sequences_equal_sequential_rules(spark):
         if pid in last:
             assert opening == last[pid]
         last[pid] = closing
+
+
+def test_receipts_only(spark):
+    req = _requests(spark, [
+        (1, 0, "in", {"product_id": 1, "quantity": 5, "reference_number": "P"}),
+        (2, 0, "out", {"product_id": 1, "quantity": 1}),
+        (3, 0, "in", {"product_id": 1, "quantity": 2, "reference_number": "p"}),
+        (4, 0, "in", {"product_id": 1, "quantity": 3})])
+    got = _outcomes(led.post_stock_in(req, _products(spark, {1: 1}), _empty_tx(spark)))
+    assert got == {1: ("posted", 1, 6), 3: ("duplicate_reference", None, None),
+                   4: ("posted", 6, 9)}
