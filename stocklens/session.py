@@ -53,11 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = spark.sparkContext._jsc.sc().getCheckpointDir().getOrElse(None)
-        except Exception:
-            configured = None
+    try:
+        context_dir = spark.sparkContext._jsc.sc().getCheckpointDir().getOrElse(None)
+    except Exception:
+        context_dir = None
+    if configured and not context_dir:
+        spark.sparkContext.setCheckpointDir(configured)
+    configured = configured or context_dir
     if not configured:
         if spark.sparkContext.master.startswith("local"):
             configured = tempfile.mkdtemp(prefix="stocklens-ckpt-")
