@@ -130,6 +130,12 @@ def run_apply_user_requests(spark: SparkSession, root: str,
     return outcomes, paths
 
 
+CLUSTER_BY = {"transactions": ("product_id", "transaction_date"),
+              "sales_data": ("product_id", "sale_date"),
+              "stock_history": ("product_id", "date"),
+              "forecasts": ("product_id", "forecast_date")}
+
+
 def _stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in STORED_TABLES}
 
@@ -167,7 +173,12 @@ def run_load_inventory_tables(spark: SparkSession, root: str, target: str,
         key = qa.FIRST_COLUMN[name]
         bad = (violations.where(F.col("table_name") == name)
                .select(F.col("row_id").alias(key)).distinct())
-        paths[name] = write_table(df.join(bad, key, "left_anti"), f"{target}/{name}")
+        loaded = df.join(bad, key, "left_anti")
+        if name in CLUSTER_BY:
+            # Files of the time series come out sorted by product and day, so
+            # Parquet row-group statistics skip files for product lookups.
+            loaded = loaded.sortWithinPartitions(*CLUSTER_BY[name])
+        paths[name] = write_table(loaded, f"{target}/{name}")
         rejected = bad.agg(F.count(F.lit(1))).scalar()
         reports.append(df.agg(F.count(F.lit(1)).alias("rows_read"))
                        .select(F.lit(name).alias("table_name"), "rows_read",
