@@ -65,7 +65,7 @@ def parse_movements_rows(requests: DataFrame) -> DataFrame:
         F.when(parsed_pid.isNotNull(), parsed_pid).alias("product_id"),
         parsed_qty.alias("quantity"),
         F.when(~price.missing, parsed_price).alias("unit_price"),
-        blank_to_null(ref.present_text).alias("reference_number"),
+        F.when(~ref.falsy, blank_to_null(ref.text)).alias("reference_number"),
         notes.present_text.alias("notes"),
         reason.alias("reject_reason"))
 

@@ -67,7 +67,9 @@ def post(requests: pd.DataFrame, products: pd.DataFrame, tx: pd.DataFrame) -> di
             result[r.seq] = "product_not_found"
             continue
         ref = body.get("reference_number")
-        if ref is not None:
+        if ref in (None, "", 0, False):
+            ref = None
+        else:
             ref = re.sub(rf"^{WS}+|{WS}+$", "", _text(ref)).lower() or None
         if r.transaction_type == "out" and qty > balance[pid]:
             result[r.seq] = "insufficient_stock"

@@ -241,3 +241,14 @@ def test_receipts_only(spark):
     got = _outcomes(led.post_stock_in(req, _products(spark, {1: 1}), _empty_tx(spark)))
     assert got == {1: ("posted", 1, 6), 3: ("duplicate_reference", None, None),
                    4: ("posted", 6, 9)}
+
+
+def test_falsy_reference_is_no_reference(spark):
+    req = _requests(spark, [
+        (1, 0, "in", {"product_id": 1, "quantity": 1, "reference_number": 0}),
+        (2, 0, "in", {"product_id": 1, "quantity": 1, "reference_number": 0}),
+        (3, 0, "in", {"product_id": 1, "quantity": 1, "reference_number": 7}),
+        (4, 0, "in", {"product_id": 1, "quantity": 1, "reference_number": "7 "})])
+    got = _outcomes(led.post_movement_requests(req, _products(spark, {1: 0}), _empty_tx(spark)))
+    assert [got[s][0] for s in (1, 2, 3, 4)] == ["posted", "posted", "posted",
+                                                 "duplicate_reference"]

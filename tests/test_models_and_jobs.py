@@ -65,7 +65,7 @@ def test_least_squares_and_fallback(spark):
 
 
 def _plain_reference(v):
-    if v is None:
+    if v in (None, "", 0, False):
         return None
     text = v if isinstance(v, str) else str(v)
     text = re.sub(rf"^{WS}+|{WS}+$", "", text)
