@@ -16,21 +16,13 @@ from pyspark.sql import functions as F
 _SPLIT = 134217729.0  # 2**27 + 1, Dekker's splitting constant for doubles
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``body`` on ``value`` bound once to a lambda variable.
-
-    ``body`` may use its argument many times without copying the
-    expression tree of ``value``, so nested roundings stay small.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def r2(x: Column) -> Column:
     """Round a double to cents the way ``Number(x.toFixed(2))`` does.
 
-    The formula uses its input several times, so apply it to a column (or
-    a small expression); stage nested inputs into their own columns first,
-    or use :func:`r2_bound`.
+    The formula uses its input several times, so apply it to a column, a
+    lambda variable or a small expression: nested roundings of expressions
+    would multiply the expression tree. Stage nested inputs into their own
+    columns, or map over an array step by step.
     """
     ax = F.abs(x)
     m = ax * F.lit(100.0)
@@ -44,13 +36,6 @@ def r2(x: Column) -> Column:
     return F.when(x < F.lit(0.0), -rounded).otherwise(rounded)
 
 
-def r2_bound(x: Column) -> Column:
-    """:func:`r2` of an arbitrary expression, bound once to a lambda
-    variable so that nesting does not multiply the expression tree. Costs
-    an interpreted lambda call per row; prefer staging columns."""
-    return let(x, r2)
-
-
 def floor_zero(x: Column) -> Column:
     """``Math.max(0, x)`` without producing a negative zero."""
     return F.when(x > F.lit(0.0), x).otherwise(F.lit(0.0))

@@ -100,12 +100,6 @@ def accuracy(vol: Column) -> Column:
     return F.greatest(F.lit(55.0), F.least(F.lit(96.0), score))
 
 
-def prediction(recent: Column, trend: Column, d: Column) -> Column:
-    """Day-d prediction; inputs are columns or lambda variables, so the
-    rounding's repeated input stays small."""
-    return floor_zero(r2(recent + trend * (d.cast("double") / F.lit(7.0))))
-
-
 def prediction_array(stats: DataFrame, days: int) -> Column:
     """Date-ordered array of the H predictions of a demand_stats row."""
     return predictions(F.col("recent_average"), F.col("trend"), days)

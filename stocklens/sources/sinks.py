@@ -19,14 +19,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def read_written(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    """Read back a table written by :func:`write_table`."""
-    reader = spark.read
-    if like is not None:
-        reader = reader.schema(like.schema)
-    return reader.parquet(path)
-
-
 def export_report(df: DataFrame, path: str, as_of) -> str:
     """Write report rows as JSON lines, each stamped with ``generated_at``."""
     from pyspark.sql import functions as F
