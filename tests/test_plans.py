@@ -30,3 +30,19 @@ def test_no_python_in_relational_queries(spark, small_root):
 def test_dimensions_are_broadcast(spark, small_root):
     plan = _plan(inventory.inventory_items(spark, small_root))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_running_balance_windows_are_bucketed(spark, small_root):
+    from stocklens.plans import ledger
+
+    plan = _plan(ledger.running_balance(spark, small_root))
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    assert windows, plan
+    within = [w for w in windows if "_b#" in w.split("[product_id")[-1]]
+    assert within, "running sums must be partitioned by product and bucket"
+
+
+def test_scalar_subqueries_instead_of_cross_joins(spark, small_root):
+    for fn in (sales.dashboard, forecasting.forecast_summary):
+        plan = _plan(fn(spark, small_root))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
