@@ -150,12 +150,19 @@ def export_inventory_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_forecast(spark: SparkSession, root: str, out_dir: str, days: int = 30,
-                 as_of="2026-01-01", product_ids: list[int] | None = None
+                 as_of="2026-01-01", product_ids: list[int] | None = None,
+                 model=None, model_name: str = "model"
                  ) -> tuple[DataFrame, dict[str, str]]:
     """Forecast job for chosen active products (all by default): daily
     forecast rows; stored forecasts of those products replaced from as_of
     on; predicted-stockout alerts reconciled. Writes new versions of
-    ``forecasts`` and ``alerts`` under ``out_dir``."""
+    ``forecasts`` and ``alerts`` under ``out_dir``.
+
+    With ``model`` (see :mod:`stocklens.operators.models`) the daily rows
+    come from it where it succeeds and from the statistical forecast
+    elsewhere; ``model_used`` says which. Risk and alerts follow the
+    statistical summary either way.
+    """
     products, sales, forecasts, alerts = read_tables(spark, root, "products", "sales_data",
                                                      "forecasts", "alerts")
     chosen = products
@@ -163,8 +170,13 @@ def run_forecast(spark: SparkSession, root: str, out_dir: str, days: int = 30,
         ids = spark.createDataFrame([(int(i),) for i in product_ids], "product_id long")
         chosen = products.join(ids, "product_id", "left_semi")
     stats = materialize(fc.demand_stats(chosen, sales))
-    rows = materialize(fc.demand_forecast(stats, days, as_of)
-                       .withColumn("model_used", F.lit("statistical")))
+    if model is None:
+        rows = materialize(fc.demand_forecast(stats, days, as_of)
+                           .withColumn("model_used", F.lit("statistical")))
+    else:
+        from stocklens.operators.models import model_forecast as run_model
+
+        rows = materialize(run_model(chosen, sales, days, as_of, model, model_name))
     summary = fc.summary_from_stats(stats, chosen, days, as_of)
     changes = al.reconcile_stockout_alerts(alerts, summary, days)
     paths = {

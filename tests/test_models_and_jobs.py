@@ -137,3 +137,13 @@ def test_forecast_job_writes_versions(spark, small_root, scratch_dir):
                            ).count() == 7
     alerts = spark.read.parquet(paths["alerts"])
     assert alerts.select("alert_id").distinct().count() == alerts.count()
+
+
+def test_forecast_job_with_a_model(spark, small_root, scratch_dir):
+    from stocklens.operators.models import least_squares
+    from stocklens.plans.jobs import run_forecast
+
+    rows, paths = run_forecast(spark, small_root, scratch_dir, 7, "2026-01-01",
+                               product_ids=[7], model=least_squares, model_name="least_squares")
+    assert {r.model_used for r in rows.collect()} == {"least_squares"}
+    assert spark.read.parquet(paths["forecasts"]).where("product_id = 7").count() >= 7
