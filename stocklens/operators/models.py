@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.rounding import r2_array
 from stocklens.operators import forecast as fc
-from stocklens.operators.common import ship_by_value
+from stocklens.operators.common import materialize, ship_by_value
 from stocklens.operators.sales import daily_demand
 
 MODEL_SCHEMA = ("product_id long, forecast_date date, predicted_demand double, "
@@ -88,9 +88,12 @@ def model_forecast(products: DataFrame, sales_data: DataFrame, days: int = 30,
     it succeeds, else the statistical forecast."""
     active = products.where(F.col("is_active")).select("product_id")
     daily = daily_demand(sales_data).join(active, "product_id", "left_semi")
-    fitted = (daily.select("product_id", "sale_date", "quantity")
-              .groupBy("product_id").applyInPandas(_runner(model, model_name, days, as_of),
-                                                   MODEL_SCHEMA))
+    # The fitted rows feed both the result and the fallback's anti join, so
+    # the Python step is materialised once rather than run twice.
+    fitted = materialize(
+        daily.select("product_id", "sale_date", "quantity")
+        .groupBy("product_id").applyInPandas(_runner(model, model_name, days, as_of),
+                                             MODEL_SCHEMA))
     stats = fc.demand_stats(products, sales_data)
     fallback = (fc.demand_forecast(stats, days, as_of)
                 .join(fitted.select("product_id").distinct(), "product_id", "left_anti")
