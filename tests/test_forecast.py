@@ -154,3 +154,31 @@ def test_reorder_plan_rounds_up_to_reorder_quantity(spark):
     # 7 days at 2.5 a day: 17.5 -> 18 units, plus level 10, minus stock 5.
     assert (got[1].units_short, got[1].order_quantity, float(got[1].order_cost)) == (23, 25, 50.0)
     assert (got[3].units_short, got[3].order_quantity, float(got[3].order_cost)) == (7, 7, 10.5)
+
+
+def test_backtest_equals_plain_statement(spark, small_root):
+    from stocklens.plans.forecasting import forecast_backtest
+
+    got = {r.product_id: r for r in forecast_backtest(spark, small_root).collect()}
+    products = pd.read_parquet(f"{small_root}/products.parquet")
+    sales = pd.read_parquet(f"{small_root}/sales_data.parquet")
+    daily = sales.groupby(["product_id", "sale_date"])["quantity_sold"].sum().reset_index()
+    cutoffs = [dt.date(2025, 7, 1) + dt.timedelta(days=7 * i) for i in range(26)]
+    for p in products[products["is_active"].astype(bool)].itertuples():
+        d = daily[daily["product_id"] == p.product_id].sort_values("sale_date")
+        errors, predicted, actual = [], 0.0, 0
+        for c in cutoffs:
+            history = list(d[d["sale_date"] < c]["quantity_sold"])
+            exp = plain_forecast(history, 7, 0, c - dt.timedelta(days=1))
+            total = 0.0
+            for pred, _, _ in exp["predictions"]:
+                total += pred
+            window = d[(d["sale_date"] >= c) & (d["sale_date"] <= c + dt.timedelta(days=6))]
+            act = int(window["quantity_sold"].sum())
+            errors.append(abs(total - act))
+            predicted += total
+            actual += act
+        row = got[p.product_id]
+        assert row.cutoffs == 26 and row.total_actual == actual
+        assert abs(row.total_predicted - predicted) < 1e-6
+        assert abs(row.mean_abs_error - sum(errors) / 26) < 1e-6
