@@ -252,3 +252,34 @@ def test_falsy_reference_is_no_reference(spark):
     got = _outcomes(led.post_movement_requests(req, _products(spark, {1: 0}), _empty_tx(spark)))
     assert [got[s][0] for s in (1, 2, 3, 4)] == ["posted", "posted", "posted",
                                                  "duplicate_reference"]
+
+
+def test_daily_snapshots_equal_sequential_rules(spark, odd_root):
+    from stocklens.plans.ledger import daily_stock_history
+
+    requests = pd.read_parquet(f"{odd_root}/movement_requests.parquet").drop_duplicates("seq")
+    expected_outcomes = plain_post(requests, pd.read_parquet(f"{odd_root}/products.parquet"),
+                                   pd.read_parquet(f"{odd_root}/transactions.parquet"))
+    days = {}
+    for r in requests.sort_values("seq").itertuples():
+        out = expected_outcomes[r.seq]
+        if not isinstance(out, tuple):
+            continue
+        day = pd.Timestamp(r.requested_at).tz_convert("UTC").date()
+        days.setdefault(day, []).append((r.seq, out, r.transaction_type))
+    got = daily_stock_history(spark, odd_root).collect()
+    by_key = {}
+    posted = {r.seq: r for r in led.post_movement_requests(
+        *[spark.read.parquet(f"{odd_root}/{t}.parquet")
+          for t in ("movement_requests", "products", "transactions")]).collect()
+        if r.outcome == "posted"}
+    for day, items in days.items():
+        for seq, (_, opening, closing), kind in items:
+            pid = posted[seq].product_id
+            qty = posted[seq].quantity
+            k = (pid, day)
+            first, last, s_in, s_out = by_key.get(k, (None, None, 0, 0))
+            by_key[k] = (first if first is not None else opening, closing,
+                         s_in + (qty if kind == "in" else 0), s_out + (qty if kind == "out" else 0))
+    assert {(r.product_id, r.date): (r.opening_stock, r.closing_stock, r.stock_in, r.stock_out)
+            for r in got} == by_key
