@@ -9,10 +9,12 @@ from stocklens.llm import (
     byte_pairs,
     fingerprints,
     hosts,
+    ngram_join,
     packing,
     rules,
     token_files,
     toxicity,
+    warc,
 )
 from stocklens.llm.common import scan, tokenizer_file
 from stocklens.session import run_folder
@@ -104,10 +106,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Every page as read back from web archives."""
-    raise NotImplementedError
+    """Write every page to web archives and list the records read back."""
+    path = run_folder(spark, "archives")
+    warc.write_archives(scan(spark, root, "pages"), path)
+    page = lambda c: F.regexp_extract(c, "(-?[0-9]+)>$", 1).try_cast("long")
+    return warc.read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))
 
 
 def ngram_components(spark: SparkSession, root: str) -> DataFrame:
-    """Near-duplicate groups of the documents."""
-    raise NotImplementedError
+    """Groups of documents that share 85 % of their runs of four words."""
+    return ngram_join.near_duplicates(scan(spark, root, "documents"), size=4, percent=85)
