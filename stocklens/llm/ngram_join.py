@@ -199,6 +199,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
         .alias("component_id"))
 
 
+def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of near duplicates: that of the smallest id. Rows
+    without an id all stay."""
+    groups = near_duplicates(docs, size, percent)
+    smallest = groups.select(F.col("component_id").alias("doc_id")).distinct()
+    known = docs.where("doc_id is not null").join(smallest, "doc_id", "left_semi")
+    return known.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+
+
 def _shared_ids(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     """Links between the different sets of one id."""
     several = rows.groupBy("doc_id").agg(F.count_distinct(*keys).alias("k")).where("k > 1")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm import (
+    block_labeller,
     byte_pairs,
     fingerprints,
     hosts,
@@ -102,7 +103,9 @@ def fingerprints_of_edits(spark: SparkSession, root: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
-    raise NotImplementedError
+    text = block_labeller.extractor()
+    return scan(spark, root, "pages").select("page_id", "url", text("html").alias("text")).select(
+        "*", F.length("text").cast("long").alias("n_chars"))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
