@@ -7,7 +7,9 @@ in common, ``needed`` being the least overlap. So a prefix of each set finds
 all partners; a longer one finds them with more matches to ask for.
 
 Frequent n-grams, such as those of a passage that many documents quote, would
-make most candidates and are left out of the search. Each document's prefix is
+make most candidates. A list of the most frequent ones is drawn up first, and they
+come last in the order, for all documents alike; the result does not depend on what
+is listed. Those left in a prefix are left out of the search. Each document's prefix is
 long enough that more than its frequent n-grams must match; how many more
 is asked of a pair before its whole sets are compared. Documents that consist of
 frequent n-grams (large families of near copies) use their whole sets against
@@ -31,13 +33,47 @@ from stocklens.llm.components import components
 from stocklens.llm.shingles import mix, shingle_sets
 
 FREQUENT = 50  # documents from which on an n-gram is frequent
+LISTED = 500_000  # n-grams at most that are known to be frequent beforehand
+COUNTED = 1_000_000  # hashes that a task counts at a time
 
 
 def _sets(batch: pd.DataFrame, size: int) -> list[np.ndarray]:
     return shingle_sets(batch["text"].tolist(), size)
 
 
-def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def frequent_grams(docs: DataFrame, size: int, frequent: int) -> np.ndarray:
+    """Hashes of up to ``LISTED`` most frequent n-grams, ascending."""
+    def count(held: list[np.ndarray]) -> pd.DataFrame:
+        grams, counts = np.unique(np.concatenate(held), return_counts=True)
+        many = counts > 2
+        return pd.DataFrame({"gram": grams[many].astype("i8"), "seen": counts[many]})
+
+    def run(batches):
+        held, total = [np.zeros(0, "u8")], 0
+        for batch in batches:
+            for s in _sets(batch, size):
+                held.append(s)
+                total += len(s)
+                if total > COUNTED:
+                    yield count(held)
+                    held, total = [np.zeros(0, "u8")], 0
+        yield count(held)
+
+    top = (docs.select(text_or_empty().alias("text")).mapInPandas(run, "gram long, seen long")
+           .groupBy("gram").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= frequent)
+           .orderBy(F.desc("seen"), "gram").limit(LISTED).select("gram").toPandas())
+    return np.sort(top["gram"].to_numpy("i8").astype("u8"))
+
+
+def _rare_first(s: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """The same hashes with the listed ones at the end."""
+    if not len(listed) or not len(s):
+        return s
+    late = listed[np.minimum(np.searchsorted(listed, s), len(listed) - 1)] == s
+    return np.concatenate([s[~late], s[late]])
+
+
+def signatures(docs: DataFrame, size: int, percent: int, listed: np.ndarray) -> DataFrame:
     """(doc_id, n, key1, key2, spare, prefix): set size, checksums of the set, the
     number of hashes that may lack in a partner, and the set's first hashes."""
     def run(batches):
@@ -47,7 +83,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 spare = len(s) - -(-percent * len(s) // 100)
                 rows.append((doc, len(s), int(s.sum(dtype="u8").astype("i8")),
                              int(mix(s + np.uint64(99)).sum(dtype="u8").astype("i8")), spare,
-                             s[:spare + spare // 4 + 5].astype("i8")))
+                             _rare_first(s, listed)[:spare + spare // 4 + 5].astype("i8")))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "key1", "key2", "spare", "prefix"])
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInPandas(
@@ -59,19 +95,15 @@ def whole_sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
     id of a document that has it (``doc_id``) and its checksum ``key1``."""
     def run(batches):
         for batch in batches:
-            yield pd.DataFrame({"doc": batch["doc"], "key1": batch["key1"],
-                                "hashes": [s.astype("i8").tobytes() for s in _sets(batch, size)]})
-
-    def same(batches):
-        for batch in batches:
-            keep = [int(np.frombuffer(h, "u8").sum(dtype="u8").astype("i8")) == k
-                    for h, k in zip(batch["hashes"], batch["key1"])]
-            yield batch.loc[keep, ["doc", "hashes"]]
+            found = _sets(batch, size)
+            keep = [int(s.sum(dtype="u8").astype("i8")) == k
+                    for s, k in zip(found, batch["key1"])]
+            yield pd.DataFrame({"doc": batch["doc"], "hashes": [s.astype("i8").tobytes()
+                                                                for s in found]}).loc[keep]
 
     rows = docs.select("doc_id", text_or_empty().alias("text")).join(
         chosen.select("doc", "doc_id", "key1").distinct(), "doc_id")
-    return rows.mapInPandas(run, "doc long, key1 long, hashes binary").mapInPandas(
-        same, "doc long, hashes binary")
+    return rows.mapInPandas(run, "doc long, hashes binary")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -95,15 +127,15 @@ def _near_sizes(percent: int):
     return 100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")
 
 
-def candidates(postings: DataFrame, frequent: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def candidates(groups: DataFrame, postings: DataFrame, counts: DataFrame, frequent: int,
+               percent: int) -> tuple[DataFrame, DataFrame]:
     """(a, b, shared) pairs that match often enough, and the documents with
     too few rare n-grams to be found that way."""
-    counts = postings.groupBy("gram").count().where("count > 1")
     common = stored(postings.join(counts, "gram"), "common-grams")
     busy = common.where(F.col("count") >= frequent).groupBy("doc").agg(F.count("*").alias("busy"))
-    needs = postings.groupBy("doc").agg(
-        (F.count("*") - F.first("spare")).alias("room"), F.first("n").alias("n")
-    ).join(busy, "doc", "left").select("doc", (F.col("room") - F.coalesce("busy", F.lit(0))).alias("need"))
+    needs = groups.select("doc", (F.size("prefix") - F.col("spare")).alias("room")).join(
+        busy, "doc", "left").select(
+        "doc", (F.col("room") - F.coalesce("busy", F.lit(0))).alias("need"))
     needs = stored(needs, "needed-matches")
     rare = (common.where(F.col("count") < frequent).select("doc", "gram", "n")
             .join(needs.select("doc", "need"), "doc"))
@@ -117,13 +149,14 @@ def candidates(postings: DataFrame, frequent: int, percent: int) -> tuple[DataFr
     return pairs, needs.where("need < 1")
 
 
-def _grams(sets: DataFrame, percent: int | None = None) -> DataFrame:
+def _grams(sets: DataFrame, listed: np.ndarray, percent: int | None = None) -> DataFrame:
     """One row per hash of each set, or per hash of its shortest safe prefix."""
     def run(batches):
         for batch in batches:
             found = [np.frombuffer(h, "i8") for h in batch["hashes"]]
             if percent is not None:
-                found = [s[:len(s) - -(-percent * len(s) // 100) + 1] for s in found]
+                found = [_rare_first(s.astype("u8"), listed)[
+                    :len(s) - -(-percent * len(s) // 100) + 1].astype("i8") for s in found]
             yield batch[["doc"]].assign(n=[len(h) // 8 for h in batch["hashes"]], gram=found)
 
     return sets.mapInPandas(run, "doc long, n long, gram array<long>").select(
@@ -135,7 +168,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     """One row per row of ``docs``: doc_id, n_shingles, and component_id, the
     smallest id that links lead to. Two documents link if their sets have at least
     ``percent`` of all their n-grams of ``size`` words in common."""
-    rows = stored(signatures(docs, size, percent), "signatures")
+    listed = frequent_grams(docs, size, frequent)
+    rows = stored(signatures(docs, size, percent, listed), "signatures")
     keys = ["key1", "key2", "n"]
     # Documents without n-grams and those of unknown id stay by themselves.
     alike = rows.where("n > 0 and doc_id is not null")
@@ -144,8 +178,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
         F.min("doc_id").alias("doc_id"), F.first("spare").alias("spare"),
         F.first("prefix").alias("prefix")).withColumn(
         "doc", F.monotonically_increasing_id()), "equal-sets")
-    postings = groups.select("doc", "n", "spare", F.explode("prefix").alias("gram"))
-    pairs, dense = candidates(postings, frequent, percent)
+    postings = groups.select("doc", "n", F.explode("prefix").alias("gram"))
+    counts = stored(postings.groupBy("gram").count().where("count > 1"), "gram-counts")
+    pairs, dense = candidates(groups, postings, counts, frequent, percent)
     pairs = stored(pairs, "candidate-pairs")
     dense = stored(dense, "dense-documents")
     named = groups.select("doc", "doc_id", "key1")
@@ -159,13 +194,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     crowd = None
     if not dense.isEmpty():
         family = sets.join(dense.select("doc"), "doc", "left_semi")
-        frequent_grams = postings.groupBy("gram").count().where(F.col("count") >= frequent)
+        busy = counts.where(F.col("count") >= frequent)
         outside = postings.join(dense.select("doc"), "doc", "left_anti").select(
             F.col("doc").alias("b"), F.col("n").alias("n2"), "gram")
-        mixed = (_grams(family).join(frequent_grams, "gram", "left_anti")
+        mixed = (_grams(family, listed).join(busy, "gram", "left_anti")
                  .join(outside, "gram").where(_near_sizes(percent))
                  .select(F.col("doc").alias("a"), "b").distinct())
-        crowd = stored(_grams(family, percent), "dense-grams")
+        crowd = stored(_grams(family, listed, percent), "dense-grams")
         heads = crowd.groupBy("gram").agg(F.min_by("doc", F.xxhash64("doc", "gram")).alias("a"))
         star = crowd.join(heads, "gram").where("a <> doc").select(
             F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")).distinct()

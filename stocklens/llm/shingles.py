@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 400_000
 _random = np.random.default_rng(7)
 BYTE = _random.integers(1, 1 << 63, 256, dtype="u8") * np.uint64(2) + np.uint64(1)
 BYTE[65:91] = BYTE[97:123]  # A-Z count as a-z
