@@ -206,6 +206,8 @@ def keep_good(docs: DataFrame, text_col: str = "text", least: float = 0.5) -> Da
     """The rows of ``docs`` that the rules keep, with their own columns."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     whole = docs.select(row)
-    measured = rule_votes(text_measures(whole, "row", f"row.{text_col}"))
+    # Written first: a filter over the measures would be computed from the text again
+    # for every use of them.
+    measured = stored(rule_votes(text_measures(whole, "row", f"row.{text_col}")), "measured-rows")
     return (_judged(measured, *fitted(measured), least).where("kept")
             .select(*[F.col(f"doc_id.`{c}`").alias(c) for c in docs.columns]))
