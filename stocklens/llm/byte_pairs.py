@@ -30,7 +30,7 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Without these a text falls apart before every blank and around every newline.
 UNEVEN = re.compile(r"\s\s|[^\S \n]|\x00")
-MOST_WORDS = 500_000  # bounds a worker's memory, not what is encoded
+MOST_WORDS = 200_000  # bounds a worker's memory, not what is encoded
 WORD_BITS = (1 << 64) - 1
 
 

@@ -10,8 +10,19 @@ from pyspark.sql import functions as F
 from stocklens.session import run_folder
 
 
+BATCH_ROWS = 1000  # texts that a Python worker holds at a time
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches that fit their memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key, "10000")) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One corpus table under ``root``."""
+    small_batches(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -21,6 +32,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later steps then start from files that every executor can read, so
     nothing upstream is computed twice or again after a lost executor.
     """
+    small_batches(df.sparkSession)
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,7 +17,7 @@ from array import array
 # Words of plain letters with closing marks, whose two parts are encoded apart. The
 # apostrophe starts contractions and stays out.
 LETTERS_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
-MOST_WORDS = 500_000  # bounds a worker's memory, not what is encoded
+MOST_WORDS = 200_000  # bounds a worker's memory, not what is encoded
 
 
 def can_split(spec: dict) -> bool:

@@ -106,7 +106,7 @@ class Grammar:
         """Whether a word is an insult or a threat."""
         found = self.known.get(word)
         if found is None:
-            if len(self.known) > 300_000:  # bounds the worker's memory only
+            if len(self.known) > 100_000:  # bounds the worker's memory only
                 self.known.clear()
             found = self.classes.get(word) in ("insult", "threat") or any(
                 word[:n] in self.stems for n in STEM)
