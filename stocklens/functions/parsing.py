@@ -131,6 +131,14 @@ def cents(number_text: Column) -> Column:
     return F.round(exact, 2).try_cast("decimal(10,2)")
 
 
+def _radix_number(literal: Column, base: int) -> Column:
+    """Value of a ``0x``, ``0o`` or ``0b`` literal of any length, as a double
+    (infinite when it is too large for one)."""
+    digits = F.regexp_extract_all(F.lower(F.substring(literal, 3, 1 << 30)), F.lit("."), F.lit(0))
+    return F.aggregate(digits, F.lit(0.0), lambda total, digit: total * F.lit(float(base))
+                       + (F.instr(F.lit("0123456789abcdef"), digit) - 1).cast("double"))
+
+
 def js_number(f: Field) -> Column:
     """``Number(value)`` for a body field, as a double.
 
@@ -146,9 +154,9 @@ def js_number(f: Field) -> Column:
         .when(t.rlike(_DECIMAL_WHOLE), t.try_cast("double"))
         .when(t.rlike(r"^\+?Infinity$"), F.lit(float("inf")))
         .when(t == F.lit("-Infinity"), F.lit(float("-inf")))
-        .when(t.rlike(r"^0[xX][0-9a-fA-F]+$"), F.conv(F.substring(t, 3, 64), 16, 10).try_cast("double"))
-        .when(t.rlike(r"^0[oO][0-7]+$"), F.conv(F.substring(t, 3, 64), 8, 10).try_cast("double"))
-        .when(t.rlike(r"^0[bB][01]+$"), F.conv(F.substring(t, 3, 64), 2, 10).try_cast("double"))
+        .when(t.rlike(r"^0[xX][0-9a-fA-F]+$"), _radix_number(t, 16))
+        .when(t.rlike(r"^0[oO][0-7]+$"), _radix_number(t, 8))
+        .when(t.rlike(r"^0[bB][01]+$"), _radix_number(t, 2))
         .otherwise(nan))
     return (F.when(f.missing, F.lit(None).cast("double"))
             .when(f.is_number, f.number)
@@ -171,9 +179,9 @@ def js_number_of_text(text: Column) -> Column:
             .when(t.rlike(r"^\+?Infinity$"), F.lit(float("inf")))
             .when(t == F.lit("-Infinity"), F.lit(float("-inf")))
             .when(t.rlike(r"^0[xX][0-9a-fA-F]+$"),
-                  F.conv(F.substring(t, 3, 64), 16, 10).try_cast("double"))
-            .when(t.rlike(r"^0[oO][0-7]+$"), F.conv(F.substring(t, 3, 64), 8, 10).try_cast("double"))
-            .when(t.rlike(r"^0[bB][01]+$"), F.conv(F.substring(t, 3, 64), 2, 10).try_cast("double"))
+                  _radix_number(t, 16))
+            .when(t.rlike(r"^0[oO][0-7]+$"), _radix_number(t, 8))
+            .when(t.rlike(r"^0[bB][01]+$"), _radix_number(t, 2))
             .otherwise(nan))
 
 

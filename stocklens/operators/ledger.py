@@ -165,6 +165,19 @@ def running_balance(tx: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- posting
 
+def total_amount() -> Column:
+    """Price times quantity; NULL without a price or when it does not fit."""
+    return (F.col("unit_price") * F.col("quantity")).try_cast("decimal(10,2)")
+
+
+def malformed() -> Column:
+    """Parsed requests that cannot be posted: a failed rule, an unknown
+    movement type, or an amount that the ledger's column cannot hold."""
+    return (F.col("reject_reason").isNotNull()
+            | ~F.coalesce(F.col("transaction_type"), F.lit("")).isin("in", "out")
+            | (F.col("unit_price").isNotNull() & total_amount().isNull()))
+
+
 def _fold_tail(batches):
     """Sequential rules for the requests of one product from its first
     overdraw on. Rows arrive sorted by (product_id, seq); state carries over
@@ -221,9 +234,7 @@ def post_movements(parsed: DataFrame, products: DataFrame, tx: DataFrame,
     global numbering).
     """
     parsed = materialize(parsed)
-    base = parsed.withColumn(
-        "_bad", F.col("reject_reason").isNotNull()
-        | ~F.col("transaction_type").isin("in", "out"))
+    base = parsed.withColumn("_bad", malformed())
     stock = (products.where(F.col("is_active"))
              .select("product_id", F.coalesce("current_stock", F.lit(0)).cast("long")
                      .alias("_start"), F.lit(True).alias("_active")))
@@ -236,13 +247,17 @@ def post_movements(parsed: DataFrame, products: DataFrame, tx: DataFrame,
     cand = (base.where(~F.col("_bad") & F.col("_active").isNotNull())
             .select("seq", "product_id", "transaction_type", "quantity", "_start",
                     F.lower("reference_number").alias("ref_key")))
+    # Only requests with a reference join on it: the others would all share
+    # one key per product and type.
+    by_ref = ["product_id", "transaction_type", "ref_key"]
+    referring = cand.where(F.col("ref_key").isNotNull())
     stored = posted_references(tx).withColumn("_stored", F.lit(True))
-    cand = cand.join(stored, ["product_id", "transaction_type", "ref_key"], "left")
-    cand = cand.withColumn("_stored", F.coalesce("_stored", F.lit(False)))
-    firsts = (cand.where(F.col("ref_key").isNotNull())
-              .groupBy("product_id", "transaction_type", "ref_key")
-              .agg(F.min("seq").alias("_first_seq")))
-    cand = cand.join(firsts, ["product_id", "transaction_type", "ref_key"], "left")
+    firsts = referring.groupBy(*by_ref).agg(F.min("seq").alias("_first_seq"))
+    referring = (referring.join(stored, by_ref, "left").join(firsts, by_ref)
+                 .withColumn("_stored", F.coalesce("_stored", F.lit(False))))
+    cand = referring.unionByName(cand.where(F.col("ref_key").isNull())
+                                 .withColumn("_stored", F.lit(False))
+                                 .withColumn("_first_seq", F.lit(None).cast("long")))
     # A request is a "primary" when it is the first use of its reference
     # (or has none); only primaries may post under the fast-path assumption.
     primary = F.col("ref_key").isNull() | (~F.col("_stored") & (F.col("seq") == F.col("_first_seq")))
@@ -283,13 +298,12 @@ def post_movements(parsed: DataFrame, products: DataFrame, tx: DataFrame,
     base_id = tx.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).scalar()
     result = parsed.join(outcomes, "seq").withColumn("_base_id", base_id)
     posted = F.col("outcome") == "posted"
-    amount = (F.col("unit_price") * F.col("quantity")).try_cast("decimal(10,2)")
     return result.select(
         "seq", "received_at", "requested_at", "actor_id", "product_id", "transaction_type",
         "quantity", "unit_price", "reference_number", "notes", "outcome",
         F.col("opening_stock").cast("int").alias("opening_stock"),
         F.col("closing_stock").cast("int").alias("closing_stock"),
-        F.when(posted, amount).alias("total_amount"),
+        F.when(posted, total_amount()).alias("total_amount"),
         F.when(posted, F.col("_base_id") + F.col("seq")).alias("transaction_id"))
 
 
@@ -368,10 +382,11 @@ def new_history_id(product_id: Column, date: Column) -> Column:
 
 def merge_stock_history(history: DataFrame, delta: DataFrame) -> DataFrame:
     """Upsert daily snapshots on (product, day): keep the stored opening,
-    add in and out, take the new closing; new days are inserted."""
+    add in and out, take the new closing; new days are inserted. Stored rows
+    keep their id and ``created_at``, new rows get the time of the run."""
     s = history.select("product_id", "date", "history_id",
                        F.col("opening_stock").alias("_so"), F.col("stock_in").alias("_si"),
-                       F.col("stock_out").alias("_sx"), F.col("closing_stock").alias("_sc"),
+                       F.col("stock_out").alias("_sx"), F.col("closing_stock").alias("_sc"), "created_at",
                        F.lit(True).alias("_stored"))
     d = delta.select("product_id", "date", F.col("opening_stock").alias("_do"),
                      F.col("stock_in").alias("_di"), F.col("stock_out").alias("_dx"),
@@ -390,7 +405,9 @@ def merge_stock_history(history: DataFrame, delta: DataFrame) -> DataFrame:
         F.when(only_stored, F.col("_sc")).otherwise(F.col("_dc")).cast("int")
         .alias("closing_stock"),
         F.coalesce(F.col("history_id"), new_history_id(F.col("product_id"), F.col("date")))
-        .alias("history_id"))
+        .alias("history_id"),
+        F.when(F.col("_stored").isNull(), F.current_timestamp())
+        .otherwise(F.col("created_at")).alias("created_at"))
 
 
 def replay_summary(outcomes: DataFrame, products: DataFrame) -> DataFrame:

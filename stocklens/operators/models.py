@@ -57,13 +57,14 @@ def _runner(model: Callable, model_name: str, days: int, as_of: str):
         future = np.arange(1, days + 1, dtype="float64")
         try:
             raw = np.asarray(model(x, y, future), dtype="float64")
-            if raw.shape != future.shape or not np.all(np.isfinite(raw)):
+            fitted = np.asarray(model(x, y, x), dtype="float64")
+            if raw.shape != future.shape or fitted.shape != y.shape or not (
+                    np.all(np.isfinite(raw)) and np.all(np.isfinite(fitted))):
                 return empty
         except Exception:
             return empty
         p = np.maximum(0.0, r2_array(raw)) + 0.0
         mean = float(y.mean()) if len(y) else 0.0
-        fitted = np.asarray(model(x, y, x), dtype="float64") if len(x) else y
         rmse = float(np.sqrt(np.mean((y - fitted) ** 2))) if len(y) else 0.0
         volatility = rmse / mean if mean > 0 else 1.0
         delta = np.maximum(1.0, r2_array(p * (0.18 + volatility * 0.05)))

@@ -12,31 +12,43 @@ from stocklens.operators.common import materialize
 from stocklens.schemas import ALL_TABLES, STORED_TABLES
 from stocklens.session import path_exists, run_folder
 from stocklens.sources.sinks import write_table
-from stocklens.sources.tables import read_table, read_tables
+from stocklens.sources.tables import read_table, read_tables, table_path
 
 
 def validate_products(spark: SparkSession, root: str) -> DataFrame:
     return prd.validate_products(read_table(spark, root, "product_requests"))
 
 
-def insert_products(spark: SparkSession, root: str) -> DataFrame:
-    out = prd.insert_products(*read_tables(spark, root, "product_requests", "products",
-                                           "categories"))
+def insert_products(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Create requests only: writes the next products table and the refused
+    requests under ``out_dir`` (a fresh folder by default)."""
+    requests, products, categories = read_tables(spark, root, "product_requests", "products",
+                                                 "categories")
+    out_dir = out_dir or run_folder(spark, "insert_products")
+    out = materialize(prd.insert_products(requests, products, categories))
+    write_table(products.unionByName(prd.new_product_rows(out, products)),
+                table_path(out_dir, "products"))
+    write_table(out.where(F.col("outcome") != "created").select("seq", "outcome")
+                .join(requests.dropDuplicates(["seq"]), "seq"), f"{out_dir}/product_quarantine")
     return out.select("seq", "outcome", "sku", "product_name", "category_id", "unit_price",
                       "cost_price", "current_stock", "reorder_level", "reorder_quantity",
                       "unit_of_measure")
 
 
 def patch_products(spark: SparkSession, root: str) -> DataFrame:
-    requests, products = read_tables(spark, root, "product_requests", "products")
-    out = prd.patch_products(requests, products)
+    out = prd.patch_products(*read_tables(spark, root, "product_requests", "products",
+                                          "categories"))
     return out.select("seq", "product_id", "outcome",
                       *[F.col(f"has_{k}").alias(f"sets_{k}") for k in prd.PATCH_FIELDS])
 
 
-def deactivate_products(spark: SparkSession, root: str) -> DataFrame:
-    return prd.deactivate_products(*read_tables(spark, root, "product_requests", "products")) \
-        .select("seq", "product_id", "outcome")
+def deactivate_products(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Delete requests only: writes the next products table."""
+    requests, products = read_tables(spark, root, "product_requests", "products")
+    out = materialize(prd.deactivate_products(requests, products))
+    write_table(prd.apply_deactivations(products, out),
+                table_path(out_dir or run_folder(spark, "deactivate_products"), "products"))
+    return out.select("seq", "product_id", "outcome")
 
 
 def apply_product_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -51,8 +63,9 @@ def run_apply_product_requests(spark: SparkSession, root: str,
     next products table and the refused requests with their outcome."""
     requests, products, categories = read_tables(spark, root, "product_requests", "products",
                                                  "categories")
-    created = materialize(prd.insert_products(requests, products, categories))
-    patched = materialize(prd.patch_products(requests, products))
+    judged = (requests, products, categories)
+    created = materialize(prd.insert_products(*judged, rivals=prd.patched_sku_claims(*judged)))
+    patched = materialize(prd.patch_products(*judged, rivals=prd.created_sku_claims(*judged)))
     retired = materialize(prd.deactivate_products(requests, products))
     nxt = prd.apply_deactivations(prd.apply_patches(products, patched), retired)
     nxt = nxt.unionByName(prd.new_product_rows(created, products).select(*prd.PRODUCT_COLUMNS))
@@ -76,24 +89,40 @@ def unique_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
                                                  "user_requests", "users"))
 
 
-def insert_users(spark: SparkSession, root: str) -> DataFrame:
-    return usr.insert_users(*read_tables(spark, root, "user_requests", "users")).select(
-        "seq", "outcome", "full_name", "email", "role")
+def _write_users(spark: SparkSession, out_dir: str | None, users: DataFrame) -> None:
+    write_table(users, table_path(out_dir or run_folder(spark, "users"), "users"))
+
 
+def insert_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Registrations only: writes the next users table under ``out_dir`` (a
+    fresh folder by default), as do the three queries below."""
+    requests, users = read_tables(spark, root, "user_requests", "users")
+    out = materialize(usr.insert_users(requests, users))
+    _write_users(spark, out_dir, users.unionByName(usr.new_user_rows(
+        usr.registered_rows(out), users)))
+    return out.select("seq", "outcome", "full_name", "email", "role")
 
-def upsert_users(spark: SparkSession, root: str) -> DataFrame:
-    return usr.upsert_users(*read_tables(spark, root, "user_requests", "users")).select(
-        "email", "action", "user_id", "full_name", "role", "phone", "is_active")
 
+def upsert_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    requests, users = read_tables(spark, root, "user_requests", "users")
+    out = materialize(usr.upsert_users(requests, users))
+    _write_users(spark, out_dir, usr.next_users(users, None, out))
+    return out.select("email", "action", "user_id", "full_name", "role", "phone", "is_active")
 
-def change_user_roles(spark: SparkSession, root: str) -> DataFrame:
-    return usr.change_user_roles(*read_tables(spark, root, "user_requests", "users")).select(
-        "seq", "user_id", "outcome", "new_role")
 
+def change_user_roles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    requests, users = read_tables(spark, root, "user_requests", "users")
+    out = materialize(usr.user_request_outcomes(requests, users, ("set_role",)))
+    _write_users(spark, out_dir, usr.next_users(users, out))
+    return out.select("seq", F.col("target_id").alias("user_id"), "outcome",
+                      F.when(F.col("outcome") == "changed", F.col("role")).alias("new_role"))
 
-def deactivate_users(spark: SparkSession, root: str) -> DataFrame:
-    return usr.deactivate_users(*read_tables(spark, root, "user_requests", "users")).select(
-        "seq", "user_id", "outcome")
+
+def deactivate_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    requests, users = read_tables(spark, root, "user_requests", "users")
+    out = materialize(usr.user_request_outcomes(requests, users, ("deactivate",)))
+    _write_users(spark, out_dir, usr.next_users(users, out))
+    return out.select("seq", F.col("target_id").alias("user_id"), "outcome")
 
 
 def apply_user_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -24,31 +24,37 @@ from stocklens.sources.sinks import export_report, write_table
 from stocklens.sources.tables import read_table, read_tables, table_path
 
 
+DECIDED = "decided_requests"  # seq of every request that a posting run has decided
+
+
 def run_post_movement_requests(spark: SparkSession, root: str, out_dir: str,
-                               requests: DataFrame | None = None,
-                               processed: str | None = None) -> dict[str, str]:
+                               requests: DataFrame | None = None) -> dict[str, str]:
     """Post movement requests onto the tables under ``root``.
 
     Writes under ``out_dir``: the outcome of every request, the refused
     ones as a quarantine, the ledger with posted rows appended (dated by
     ``requested_at``), products with stock levels applied, and the stock
-    history with the day's snapshots upserted. When ``processed`` names an
-    earlier outcome table, requests already decided there are skipped, so a
-    rerun over the same requests posts nothing twice.
+    history with the day's snapshots upserted. The table of decided requests
+    lies beside the ledger and grows with it: requests that any earlier run
+    decided are skipped, so no rerun posts them again.
     """
     if requests is None:
         requests = read_table(spark, root, "movement_requests")
     products, tx, history = read_tables(spark, root, "products", "transactions",
                                         "stock_history")
-    if processed is not None and path_exists(spark, processed):
-        done = spark.read.parquet(processed).select("seq")
-        requests = requests.join(done, "seq", "left_anti")
+    decided = None
+    if path_exists(spark, table_path(root, DECIDED)):
+        decided = spark.read.parquet(table_path(root, DECIDED))
+        requests = requests.join(decided, "seq", "left_anti")
     outcomes = materialize(led.post_movement_requests(requests, products, tx))
     posted = led.ledger_rows(outcomes).select(*tx.columns)
+    newly = outcomes.select("seq")
     paths = {
         "outcomes": write_table(outcomes, f"{out_dir}/movement_outcomes"),
         "quarantine": write_table(outcomes.where(F.col("outcome") != "posted"),
                                   f"{out_dir}/movement_quarantine"),
+        "decided": write_table(newly if decided is None else decided.unionByName(newly),
+                               table_path(out_dir, DECIDED)),
         "transactions": write_table(tx.unionByName(posted), table_path(out_dir, "transactions")),
         "products": write_table(led.next_products(products, outcomes),
                                 table_path(out_dir, "products")),
@@ -66,7 +72,7 @@ def _history_rows(merged: DataFrame, history: DataFrame) -> DataFrame:
         F.col("closing_stock").cast("int").alias("closing_stock"),
         F.col("stock_in").cast("int").alias("stock_in"),
         F.col("stock_out").cast("int").alias("stock_out"),
-        F.current_timestamp().alias("created_at")).select(*history.columns)
+        "created_at").select(*history.columns)
 
 
 def post_movement_requests_job(spark: SparkSession, root: str) -> DataFrame:
@@ -77,18 +83,17 @@ def post_movement_requests_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_daily_ledger_replay(spark: SparkSession, root: str, out_dir: str,
-                            max_days: int | None = None) -> DataFrame:
+                            requests: DataFrame | None = None) -> DataFrame:
     """Post movement requests one received UTC day at a time.
 
     Day D reads the products, ledger and snapshots written for the day
     before and writes its own under ``out_dir/day=D``, so a failed day can
     be rerun without touching earlier days. Returns the per-day summary.
     """
-    requests = read_table(spark, root, "movement_requests").withColumn(
-        "_day", F.to_date("received_at"))
+    if requests is None:
+        requests = read_table(spark, root, "movement_requests")
+    requests = requests.withColumn("_day", F.to_date("received_at"))
     days = [r["_day"] for r in requests.select("_day").distinct().orderBy("_day").collect()]
-    if max_days is not None:
-        days = days[:max_days]
     state = root
     summaries = []
     for day in days:

@@ -13,27 +13,62 @@ from stocklens.sources.tables import read_tables
 
 
 def test_posting_rerun_posts_nothing_twice(spark, small_root, scratch_dir):
-    first = jobs.run_post_movement_requests(spark, small_root, f"{scratch_dir}/one")
-    again = jobs.run_post_movement_requests(spark, small_root, f"{scratch_dir}/two",
-                                            processed=first["outcomes"])
-    assert spark.read.parquet(again["outcomes"]).count() == 0
-    (tx,) = read_tables(spark, small_root, "transactions")
+    requests, tx, history = read_tables(spark, small_root, "movement_requests", "transactions",
+                                        "stock_history")
+    first = jobs.run_post_movement_requests(spark, small_root, f"{scratch_dir}/0")
+    for run in (1, 2):
+        again = jobs.run_post_movement_requests(spark, f"{scratch_dir}/{run - 1}",
+                                                f"{scratch_dir}/{run}", requests=requests)
+        assert spark.read.parquet(again["outcomes"]).count() == 0
     posted = spark.read.parquet(first["outcomes"]).where(F.col("outcome") == "posted").count()
-    assert spark.read.parquet(first["transactions"]).count() == tx.count() + posted
-    ids = spark.read.parquet(first["transactions"]).select("transaction_id")
-    assert ids.distinct().count() == ids.count()
+    ledger = spark.read.parquet(again["transactions"])
+    assert ledger.count() == tx.count() + posted
+    assert ledger.select("transaction_id").distinct().count() == ledger.count()
+    kept = ["history_id", "created_at"]
+    assert history.select(*kept).exceptAll(
+        spark.read.parquet(again["stock_history"]).select(*kept)).count() == 0
 
 
 def test_replay_by_day_equals_one_run(spark, small_root, scratch_dir):
-    days = 5
+    requests, products, tx = read_tables(spark, small_root, "movement_requests", "products",
+                                         "transactions")
+    day = F.to_date("received_at")
+    last = sorted(r[0] for r in requests.select(day).distinct().collect())[3]
+    few = requests.where(day <= F.lit(last))
     summary = jobs.run_daily_ledger_replay(spark, small_root, f"{scratch_dir}/replay",
-                                           max_days=days).orderBy("run_date").collect()
-    (products,) = read_tables(spark, small_root, "products")
-    from stocklens.plans.ledger import movement_outcomes
-
-    one = led.replay_summary(movement_outcomes(spark, small_root), products) \
-        .orderBy("run_date").limit(days).collect()
-    assert [tuple(r) for r in summary] == [tuple(r) for r in one]
+                                           requests=few).orderBy("run_date").collect()
+    one = led.replay_summary(led.post_movement_requests(few, products, tx), products)
+    assert [tuple(r) for r in summary] == [tuple(r) for r in one.orderBy("run_date").collect()]
+
+
+def test_queries_write_their_next_table(spark, small_root, scratch_dir):
+    from stocklens.plans import alerts, ledger
+
+    before = {n: read_tables(spark, small_root, n)[0] for n in ("products", "users", "alerts",
+                                                                "stock_history")}
+    cases = [(catalog.insert_products, "products", "created", 1),
+             (catalog.deactivate_products, "products", "deactivated", 0),
+             (catalog.insert_users, "users", "created", 1),
+             (catalog.change_user_roles, "users", "changed", 0),
+             (catalog.deactivate_users, "users", "deactivated", 0),
+             (alerts.create_alerts, "alerts", "created", 1),
+             (alerts.mark_alerts_read, "alerts", "read", 0),
+             (alerts.resolve_alerts, "alerts", "resolved", 0),
+             (alerts.delete_alerts, "alerts", "deleted", -1)]
+    for query, table, accepted, change in cases:
+        out = f"{scratch_dir}/{query.__name__}"
+        done = query(spark, small_root, out_dir=out).where(F.col("outcome") == accepted).count()
+        written = read_tables(spark, out, table)[0]
+        assert written.count() == before[table].count() + change * done, query.__name__
+        assert set(written.columns) == set(before[table].columns)
+    inserted = catalog.upsert_users(spark, small_root, out_dir=scratch_dir).where(
+        "action = 'insert'").count()
+    assert read_tables(spark, scratch_dir, "users")[0].count() == before["users"].count() + inserted
+    changes = alerts.reconcile_stockout_alerts(spark, small_root, out_dir=scratch_dir).where(
+        "action = 'insert'").count()
+    assert read_tables(spark, scratch_dir, "alerts")[0].count() == before["alerts"].count() + changes
+    merged = ledger.merge_stock_history(spark, small_root, out_dir=scratch_dir)
+    assert read_tables(spark, scratch_dir, "stock_history")[0].count() == merged.count()
 
 
 def test_export_reads_back_unchanged(spark, small_root, scratch_dir):
