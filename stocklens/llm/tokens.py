@@ -17,7 +17,7 @@ from array import array
 # Words of plain letters with closing marks, whose two parts are encoded apart. The
 # apostrophe starts contractions and stays out.
 LETTERS_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
-MOST_WORDS = 200_000  # bounds a worker's memory, not what is encoded
+MOST_WORDS = 400_000  # bounds a worker's memory, not what is encoded
 
 
 def can_split(spec: dict) -> bool:
@@ -38,7 +38,7 @@ class TextEncoder:
         self.dtype = dtype
         self.split = can_split(json.loads(file))
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # used again, a word moves to ``words``
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         kind = "H" if self.dtype == "<u2" else "I"  # machines here are little-endian
@@ -46,17 +46,18 @@ class TextEncoder:
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        split, parts = {}, set()
-        for word in words:
-            match = LETTERS_MARKS.fullmatch(word)
-            split[word] = (match[1].lower(), match[2]) if match else (word,)
-            parts.update(split[word])
-        if len(self.parts) > MOST_WORDS:
-            self.parts.clear()
-        new = list(parts - self.parts.keys())
-        self.parts.update(zip(new, self._ids(new)))
-        for word, of in split.items():
-            self.words[word] = b"".join([self.parts[p] for p in of])
+        """Add the ids of words that ``words`` lacks."""
+        kept = words & self.older.keys()
+        self.words.update(zip(kept, map(self.older.__getitem__, kept)))
+        words = words - kept
+        marked = [m for m in map(LETTERS_MARKS.fullmatch, words) if m]
+        plain = words.difference([m[0] for m in marked])
+        for m in marked:
+            plain.update(m.groups())
+        new = list(plain - self.words.keys())
+        self.words.update(zip(new, self._ids(new)))
+        for m in marked:
+            self.words[m[0]] = self.words[m[1]] + self.words[m[2]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text."""
@@ -66,7 +67,7 @@ class TextEncoder:
         for at in range(0, len(texts), 500):
             split = [t.replace("\n", " ").split(" ") for t in texts[at:at + 500]]
             if len(self.words) > MOST_WORDS:
-                self.words.clear()
+                self.older, self.words = self.words, {}
             self._learn(set().union(*split) - self.words.keys())
             out += [b"".join([self.words[w] for w in words]) for words in split]
         return out
