@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from stocklens.llm.common import running_start, shuffle_partitions, stored, text_or_empty
 from stocklens.llm.tokens import encoder
 
-MAGIC, HEADER = b"EFT1", struct.Struct("<7q")
+MAGIC, HEADER = b"EFT1", "<7q"  # a struct.Struct could not be sent to executors
+HEADER_SIZE = struct.calcsize(HEADER)
 BLOCK_IDS = 1_000_000  # ids after which a block is closed
 BLOCKS_PER_FILE = 8
 
@@ -102,8 +103,8 @@ def dump_block(doc_ids: list, ids: list[bytes], width: int, shard: int, number:
     ends = np.cumsum([len(x) // width for x in ids])
     body = (EliasFano.of(ends).dump() + struct.pack("<q", least)
             + EliasFano.of((known - least).astype("u8")).dump() + b"".join(ids))
-    return MAGIC + HEADER.pack(width, len(ids), int(ends[-1]), shard, number, nulls,
-                               len(MAGIC) + HEADER.size + len(body)) + body
+    return MAGIC + struct.pack(HEADER, width, len(ids), int(ends[-1]), shard, number, nulls,
+                               len(MAGIC) + HEADER_SIZE + len(body)) + body
 
 
 class Block:
@@ -112,9 +113,9 @@ class Block:
     def __init__(self, data, at: int = 0):
         if bytes(data[at:at + 4]) != MAGIC:
             raise ValueError("not a token id block")
-        width, self.n, total, self.shard, self.number, nulls, self.size = HEADER.unpack_from(
-            data, at + 4)
-        self.ends, place = EliasFano.load(data, at + 4 + HEADER.size)
+        width, self.n, total, self.shard, self.number, nulls, self.size = struct.unpack_from(
+            HEADER, data, at + 4)
+        self.ends, place = EliasFano.load(data, at + 4 + HEADER_SIZE)
         least, = struct.unpack_from("<q", data, place)
         known, place = EliasFano.load(data, place + 8)
         self.doc_ids = [None] * nulls + (known.all() + least).tolist()
