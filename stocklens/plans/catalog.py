@@ -185,30 +185,37 @@ def load_inventory_tables(spark: SparkSession, root: str) -> DataFrame:
 def run_load_inventory_tables(spark: SparkSession, root: str, target: str,
                               force: bool = False) -> tuple[DataFrame, dict[str, str]]:
     """Load job: typed scans, rows breaking the definitions quarantined with
-    their rules, the rest written as typed tables under ``target``.
-
-    Loads only when ``target`` holds no products yet, unless ``force``.
-    References are checked against the parent tables as read.
+    their rules, the rest written as typed tables under ``target``, which
+    every query can then read as its folder.
+
+    The whole refused rows of each table, with the rules they break, go to
+    ``quarantine/<table>.parquet``, and the list of all broken rules to
+    ``quarantine/violations.parquet``. Loads only when ``target`` holds no
+    products yet, unless ``force``. References are checked against the parent
+    tables as read.
     """
     tables = _stored(spark, root)
-    products_path = f"{target}/products"
+    products_path = table_path(target, "products")
     if not force and path_exists(spark, products_path):
         if not spark.read.parquet(products_path).isEmpty():
             raise RuntimeError(f"{products_path} already holds products; pass force=True")
     violations = materialize(qa.constraint_violations(tables))
-    paths = {"quarantine": write_table(violations, f"{target}/quarantine")}
+    quarantine = f"{target}/quarantine"
+    paths = {"quarantine": write_table(violations, table_path(quarantine, "violations"))}
     reports = []
     for name, df in tables.items():
-        key = qa.FIRST_COLUMN[name]
-        bad = (violations.where(F.col("table_name") == name)
-               .select(F.col("row_id").alias(key)).distinct())
-        loaded = df.join(bad, key, "left_anti")
+        bad = (violations.where(F.col("table_name") == name).groupBy("row_id")
+               .agg(F.collect_set(F.struct("column_name", "rule")).alias("broken_rules")))
+        is_bad = F.col(qa.FIRST_COLUMN[name]).eqNullSafe(F.col("row_id"))
+        loaded = df.join(bad, is_bad, "left_anti")
         if name in CLUSTER_BY:
             # Files of the time series come out sorted by product and day, so
             # Parquet row-group statistics skip files for product lookups.
             loaded = loaded.sortWithinPartitions(*CLUSTER_BY[name])
-        paths[name] = write_table(loaded, f"{target}/{name}")
-        rejected = bad.agg(F.count(F.lit(1))).scalar()
+        paths[name] = write_table(loaded, table_path(target, name))
+        refused = write_table(df.join(bad, is_bad).drop("row_id"), table_path(quarantine, name))
+        paths[f"refused_{name}"] = refused
+        rejected = spark.read.parquet(refused).agg(F.count(F.lit(1))).scalar()
         reports.append(df.agg(F.count(F.lit(1)).alias("rows_read"))
                        .select(F.lit(name).alias("table_name"), "rows_read",
                                (F.col("rows_read") - rejected).alias("rows_loaded"),

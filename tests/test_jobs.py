@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from stocklens.operators import ledger as led
 from stocklens.operators import sales as sal
 from stocklens.plans import catalog, jobs
-from stocklens.sources.tables import read_tables
+from stocklens.schemas import STORED_TABLES
+from stocklens.sources.tables import read_tables, table_path
 
 
 def test_posting_rerun_posts_nothing_twice(spark, small_root, scratch_dir):
@@ -89,9 +90,7 @@ def test_export_reads_back_unchanged(spark, small_root, scratch_dir):
 
 
 def test_load_job_refuses_second_load(spark, odd_root, scratch_dir):
-    report, _ = catalog.run_load_inventory_tables(spark, odd_root, scratch_dir)
-    rows = {r.table_name: r for r in report.collect()}
-    assert all(r.rows_loaded + r.rows_rejected == r.rows_read for r in rows.values())
+    catalog.run_load_inventory_tables(spark, odd_root, scratch_dir)
     import pytest
 
     with pytest.raises(RuntimeError):
@@ -99,6 +98,28 @@ def test_load_job_refuses_second_load(spark, odd_root, scratch_dir):
     catalog.run_load_inventory_tables(spark, odd_root, scratch_dir, force=True)
 
 
+def test_load_keeps_whole_refused_rows(spark, odd_root, scratch_dir):
+    source, target = f"{scratch_dir}/source", f"{scratch_dir}/loaded"
+    for name in STORED_TABLES:
+        df = read_tables(spark, odd_root, name)[0]
+        if name == "products":  # names removed for this test
+            nameless = F.col("product_id") % 10 == 1
+            broken = df.where(nameless).count()
+            df = df.withColumn("product_name", F.when(~nameless, F.col("product_name")))
+        df.write.parquet(table_path(source, name))
+    report, paths = catalog.run_load_inventory_tables(spark, source, target)
+    rows = {r.table_name: r for r in report.collect()}
+    assert all(r.rows_loaded + r.rows_rejected == r.rows_read for r in rows.values())
+    assert rows["products"].rows_rejected == broken > 0
+    for name, counts in rows.items():
+        stored, loaded = (read_tables(spark, root, name)[0] for root in (source, target))
+        refused = spark.read.parquet(paths[f"refused_{name}"])
+        assert loaded.count() == counts.rows_loaded
+        assert refused.where(F.size("broken_rules") == 0).count() == 0
+        both = loaded.unionAll(refused.drop("broken_rules"))
+        assert both.exceptAll(stored).count() == stored.exceptAll(both).count() == 0, name
+
+
 def test_daily_sales_is_forecast_input(spark, small_root, scratch_dir):
     path = jobs.run_daily_sales(spark, small_root, scratch_dir)
     written = spark.read.parquet(path)
