@@ -5,8 +5,9 @@ response, the others are revisits that refer to it. Spark's text writer puts
 out the records, so archives may lie in any store that it reaches.
 
 Archives are read in splits. Spark cuts them at every ``WARC/1.``, which may also
-stand inside a payload. So each task only emits candidates: where a record may
-start, and where by its own length the next one would. Starting from the start of
+stand inside a payload or a header, such as in a url. So each task only emits
+candidates: where a record may start, and how long it would be by its header, which
+the pieces after a cut complete. Starting from the start of
 each file, pointer jumping keeps the candidates that the chain of records
 reaches. Stretches in which each candidate leads to the next are one step.
 
@@ -77,11 +78,13 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
 
 
-def record_length(data: bytes) -> int | None:
-    """Bytes from a candidate's start to its successor's, if it has a header."""
+def header_sizes(data: bytes) -> tuple[int | None, int | None]:
+    """Bytes up to the header's end, and of the block after it. Both are null where
+    the header goes on behind ``data``; a header without a length has -1."""
     head = data.find(END)
-    length = _fields(data[:head]).get("content-length", "") if head >= 0 else ""
-    return head + len(END) + int(length) + len(END) if length.isdigit() else None
+    length = _fields(data[:head] if head >= 0 else data).get("content-length", "")
+    block = int(length) if length.isdecimal() else None
+    return (None, block) if head < 0 else (head + len(END), -1 if block is None else block)
 
 
 def parse_record(data: bytes) -> tuple:
@@ -126,9 +129,13 @@ def _pieces(spark: SparkSession, path: str, schema: str, emit) -> DataFrame:
 
 def _candidate(value: bytes) -> tuple:
     data = MAGIC + value
-    length = record_length(data)
-    whole = length is not None and length - len(END) <= len(data)
-    return (len(data), length, whole, *(parse_record(data) if whole else (None,) * 5))
+    head, block = header_sizes(data)
+    whole = _is_whole(data, head, block)
+    return (len(data), head, block, whole, *(parse_record(data) if whole else (None,) * 5))
+
+
+def _is_whole(data: bytes, head: int | None, block: int | None) -> bool:
+    return head is not None and 0 <= block <= len(data) - head
 
 
 def reachable(candidates: DataFrame) -> DataFrame:
@@ -162,7 +169,7 @@ def reachable(candidates: DataFrame) -> DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record: its id, type, the record it refers to, and size and
     digest of its full payload."""
-    pieces = stored(_pieces(spark, path, f"size long, length long, whole boolean, {FIELDS}",
+    pieces = stored(_pieces(spark, path, f"size long, head long, block_size long, whole boolean, {FIELDS}",
                             _candidate), "archive-pieces")
     splits = pieces.groupBy("file", "block").agg(F.sum("size").alias("size"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(
@@ -172,15 +179,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     # A piece follows its magic, so its record starts that much earlier.
     placed = pieces.join(starts, ["file", "block"]).withColumn(
         "at", F.col("start") + F.col("passed") - len(MAGIC)).drop("start")
-    chain = reachable(placed.where("length is not null and at >= 0").withColumn(
-        "next", F.col("at") + F.col("length")))
+    # A header that is cut by a magic ends in the next piece that has a header's end.
+    onwards = Window.partitionBy("file").orderBy(F.desc("at")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    nearest = lambda value: F.last(value, ignorenulls=True).over(onwards)
+    chain = reachable(placed.where("at >= 0").select(
+        "*", nearest(F.col("at") + F.col("head")).alias("body"),
+        nearest(F.col("block_size")).alias("length")).where("body is not null and length >= 0")
+        .withColumn("next", F.col("body") + F.col("length") + len(END)))
     fields = [f.split()[0] for f in FIELDS.split(",")]
     found = chain.where("whole").select(*fields)
     cut = stored(chain.where("not whole").select("file", F.col("at").alias("record"), "next"),
                  "records-in-pieces")
     if cut.isEmpty():
         return found
-    # Records whose payload holds a magic are put together from their pieces.
+    # Records that hold a magic are put together from their pieces.
     parts = placed.join(cut, "file").where("at >= record and at < next").select(
         "file", "block", "passed", "at", "record")
     texts = _pieces(spark, path, "value binary", lambda value: (value,))
@@ -191,6 +204,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             whole = [b"".join(MAGIC + bytes(p["value"]) for p in parts) for parts in batch["parts"]]
             yield pd.DataFrame([parse_record(x) for x in whole
-                                if (record_length(x) or 0) - len(END) <= len(x)], columns=fields)
+                                if _is_whole(x, *header_sizes(x))], columns=fields)
 
     return found.union(joined.select("parts").mapInPandas(parse, FIELDS))

@@ -233,6 +233,17 @@ def test_archives_round_trip(spark, docs):
         assert got[r.page_id].record_type == ("response" if first == r.page_id else "revisit")
 
 
+def test_archives_keep_pages_whose_url_holds_a_magic(spark):
+    urls = ["http://a.org/", "http://a.org/WARC/1.1", "http://a.org/?q=WARC/1.0&r=WARC/1.&s", None]
+    pages = spark.createDataFrame(
+        [(i, urls[i % 4], f"page {i // 2} on WARC/1.1 files" if i % 3 else f"page {i}")
+         for i in range(24)], "page_id long, url string, html string").coalesce(1)
+    path = run_folder(spark, "test-archives")
+    warc.write_archives(pages, path)
+    got = {int(r.record_id[10:-1]): r.payload_bytes for r in warc.read_archives(spark, path).collect()}
+    assert got == {r.page_id: len(r.html) for r in pages.collect()}
+
+
 def test_main_text_of_pages():
     page = ("<html><head><title>t</title></head><body><nav><ul><li><a href=1>Home</a></ul></nav>"
             "<article><h1>A &amp; B</h1><p>First   part of\nit.<p><b>Second</b> part.</article>"
