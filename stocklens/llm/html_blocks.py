@@ -6,11 +6,20 @@ import re
 from html import unescape
 from typing import NamedTuple
 
-# What browsers never show as text, up to its end tag.
-HIDDEN = "script|style|head|template|noscript|svg|iframe|object|canvas"
+# What browsers never show as text, up to its end tag. The head needs no entry: all text
+# that can stand in it is in these, and anything else ends it.
+HIDDEN = "script|style|title|template|noscript|noframes|iframe|object|canvas"
+# Tags that end an svg which has no end tag, unless they are in a foreignObject.
+NOT_IN_SVG = """/?(?:b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li
+|menu|meta|nobr|ol|p|pre|ruby|s|small|span|strong|strike|sub|sup|table|tt|u|ul|var)
+|/(?:article|aside|button|footer|form|header|html|label|main|nav|section|td|th|tr)""".replace("\n", "")
+ATTRIBUTES = r"""(?:[^>"']|"[^"]*+"|'[^']*+')*+"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*+>.*?(?:</(?P=hidden)\b[^>]*+>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</(?P=hidden)\b[^>]*+>|\Z)"
+    rf"|<svg(?=[\s/>]){ATTRIBUTES}(?:(?<=/)>|>(?:[^<]++|<!--.*?-->"
+    r"|<foreignobject(?=[\s/>]).*?</foreignobject\s*+>"
+    rf"|<(?!/svg[\s>]|(?:{NOT_IN_SVG})[\s/>]))*+(?:</svg\b[^>]*+>)?)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>{ATTRIBUTES})>"
     r"|<[!?/][^>]*+>", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -71,6 +80,8 @@ def blocks(page: str) -> list[Block]:
         if not match["tag"]:
             continue
         tag = match["tag"].lower()
+        if tag == "head":
+            continue
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")

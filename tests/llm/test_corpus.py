@@ -20,6 +20,7 @@ from stocklens.llm import (
     byte_pairs,
     fingerprints,
     hosts,
+    html_blocks,
     ngram_join,
     packing,
     rules,
@@ -251,3 +252,16 @@ def test_main_text_of_pages():
     model = block_labeller.trained()
     assert block_labeller.main_text(model, [page, "", "<script>x</script>"]) == [
         "A & B\nFirst part of it.\nSecond part.", "", ""]
+
+
+@pytest.mark.parametrize("page", [
+    "<head><title>t</title><meta name=a><style>p {}</style><body><p>One<p>Two",
+    "<html><head><title>t</title><p>One</p><p>Two</p>",
+    "<head><title>t</title></head><p>One <svg/></p><p>Two <svg><path d='m'/></svg></p>",
+    "<p>One <svg class='a'><path d='m'></p><p>Two</p>",
+    "<p>One<svg><!-- <p> --><foreignObject><p>x</p></foreignObject><a>y</a></svg></p><p>Two</p>",
+])
+def test_hidden_elements_end_where_browsers_end_them(page):
+    found = html_blocks.blocks(page)
+    assert [b.text for b in found] == ["One", "Two"]
+    assert all("head" not in b.path for b in found)
