@@ -17,8 +17,9 @@ the rest. Among themselves they are compared with one member per n-gram first an
 then with those members that are still apart.
 
 Null and empty texts have no n-grams and join nothing. A text of fewer words
-than an n-gram is one n-gram. Rows of equal ids count as one document that has the
-links of all of them. Only the id and text columns are read.
+than an n-gram is one n-gram. Where documents are grouped, rows of equal ids count as
+one that has the links of all of them; where copies are dropped, every row goes by its
+own text. Only the id and text columns are read.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from stocklens.llm.common import stored, text_or_empty
 from stocklens.llm.components import components
 from stocklens.llm.shingles import mix, shingle_sets
 
+KEYS = ["key1", "key2", "n"]  # what equal sets have in common
 FREQUENT = 50  # documents from which on an n-gram is frequent
 LISTED = 500_000  # n-grams at most that are known to be frequent beforehand
 COUNTED = 1_000_000  # hashes that a task counts at a time
@@ -41,6 +43,11 @@ def _sets(batch: pd.DataFrame, size: int) -> list[np.ndarray]:
     return shingle_sets(batch["text"].tolist(), size)
 
 
+def _checksums(s: np.ndarray) -> tuple[int, int]:
+    return (int(s.sum(dtype="u8").astype("i8")),
+            int(mix(s + np.uint64(99)).sum(dtype="u8").astype("i8")))
+
+
 def frequent_grams(docs: DataFrame, size: int, frequent: int) -> np.ndarray:
     """Hashes of up to ``LISTED`` most frequent n-grams, ascending."""
     def count(held: list[np.ndarray]) -> pd.DataFrame:
@@ -81,8 +88,7 @@ def signatures(docs: DataFrame, size: int, percent: int, listed: np.ndarray) ->
             rows = []
             for doc, s in zip(batch["doc_id"], _sets(batch, size)):
                 spare = len(s) - -(-percent * len(s) // 100)
-                rows.append((doc, len(s), int(s.sum(dtype="u8").astype("i8")),
-                             int(mix(s + np.uint64(99)).sum(dtype="u8").astype("i8")), spare,
+                rows.append((doc, len(s), *_checksums(s), spare,
                              _rare_first(s, listed)[:spare + spare // 4 + 5].astype("i8")))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "key1", "key2", "spare", "prefix"])
 
@@ -168,13 +174,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     """One row per row of ``docs``: doc_id, n_shingles, and component_id, the
     smallest id that links lead to. Two documents link if their sets have at least
     ``percent`` of all their n-grams of ``size`` words in common."""
+    rows, group = _grouped_sets(docs, size, percent, frequent, by_id=True)
+    named = group.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    group = group.drop("doc_id").join(named, "root").drop("root")
+    return rows.select("doc_id", *KEYS).join(group, KEYS, "left").select(
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+        .alias("component_id"))
+
+
+def _grouped_sets(docs: DataFrame, size: int, percent: int, frequent: int,
+                  by_id: bool) -> tuple[DataFrame, DataFrame]:
+    """The signatures of all rows, and for each different set its smallest id and
+    the ``root`` of its group. ``by_id`` also links the sets of one id."""
     listed = frequent_grams(docs, size, frequent)
     rows = stored(signatures(docs, size, percent, listed), "signatures")
-    keys = ["key1", "key2", "n"]
     # Documents without n-grams and those of unknown id stay by themselves.
     alike = rows.where("n > 0 and doc_id is not null")
     # Each different set gets a number, kept by the written table.
-    groups = stored(alike.groupBy(*keys).agg(
+    groups = stored(alike.groupBy(*KEYS).agg(
         F.min("doc_id").alias("doc_id"), F.first("spare").alias("spare"),
         F.first("prefix").alias("prefix")).withColumn(
         "doc", F.monotonically_increasing_id()), "equal-sets")
@@ -208,7 +226,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
             named, "doc"), size)
         sets = stored(sets.union(more).distinct(), "whole-sets")
         first = first.union(star).union(mixed)
-    links = stored(linked(first, sets, percent).union(_shared_ids(alike, groups, keys)), "links")
+    links = linked(first, sets, percent)
+    links = stored(links.union(_shared_ids(alike, groups)) if by_id else links, "links")
     roots = stored(components(links), "roots")
 
     def apart(found: DataFrame) -> DataFrame:
@@ -223,30 +242,47 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
         left = left.union(_still_apart(crowd, roots, percent))
     links = links.union(linked(left, sets, percent))
     roots = components(links)
-    group = stored(groups.select(*keys, "doc", "doc_id").join(
+    return rows, stored(groups.select(*KEYS, "doc", "doc_id").join(
         roots.withColumnRenamed("node", "doc"), "doc", "left").select(
-        *keys, "doc_id", F.coalesce("root", "doc").alias("root")), "groups")
-    named = group.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    group = group.drop("doc_id").join(named, "root").drop("root")
-    return rows.select("doc_id", *keys).join(group, keys, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-        .alias("component_id"))
+        *KEYS, "doc_id", F.coalesce("root", "doc").alias("root")), "groups")
 
 
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of near duplicates: that of the smallest id. Rows
-    without an id all stay."""
-    groups = near_duplicates(docs, size, percent)
-    smallest = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    known = docs.where("doc_id is not null").join(smallest, "doc_id", "left_semi")
-    return known.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
-
-
-def _shared_ids(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    without an id all stay, and so do different texts of one id."""
+    rows, group = _grouped_sets(docs, size, percent, FREQUENT, by_id=False)
+    kept = group.groupBy("root").agg(F.min(F.struct("doc_id", *KEYS)).alias("kept")).select(
+        "kept.*").union(rows.where("n = 0 and doc_id is not null").select("doc_id", *KEYS))
+    kept = stored(kept.distinct(), "kept-sets")
+    several = stored(_several_sets(rows.where("doc_id is not null")), "ids-of-several-sets")
+    known = docs.where("doc_id is not null").join(kept.select("doc_id").distinct(), "doc_id",
+                                                  "left_semi")
+    names = [F.col(f"`{c}`") for c in docs.columns]
+    found = known.join(several, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    if not several.isEmpty():  # only there an id does not tell which text is meant
+        @F.pandas_udf("key1 long, key2 long, n long")
+        def keys(texts: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame([(*_checksums(s), len(s)) for s in shingle_sets(
+                texts.tolist(), size)], columns=KEYS)
+
+        row = F.struct(*names).alias("row")
+        own = known.join(several, "doc_id", "left_semi").select(
+            row, "doc_id", keys(text_or_empty()).alias("of")).select("row", "doc_id", "of.*")
+        found = found.select(*names).union(
+            own.join(kept, ["doc_id", *KEYS], "left_semi").dropDuplicates(["doc_id", *KEYS])
+            .select("row.*"))
+    return found.select(*names).union(docs.where("doc_id is null"))
+
+
+def _several_sets(rows: DataFrame) -> DataFrame:
+    """Ids whose rows have different sets."""
+    return rows.groupBy("doc_id").agg(F.count_distinct(*KEYS).alias("k")).where("k > 1").select(
+        "doc_id")
+
+
+def _shared_ids(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Links between the different sets of one id."""
-    several = rows.groupBy("doc_id").agg(F.count_distinct(*keys).alias("k")).where("k > 1")
-    sets = rows.join(several, "doc_id").join(groups.select(*keys, "doc"), keys)
+    sets = rows.join(_several_sets(rows), "doc_id").join(groups.select(*KEYS, "doc"), KEYS)
     least = sets.groupBy("doc_id").agg(F.min("doc").alias("a"))
     return sets.join(least, "doc_id").select("a", F.col("doc").alias("b")).distinct()
 

@@ -132,6 +132,16 @@ def test_ngram_join_equals_all_pairs(docs, texts, frequent):
     assert got == _groups(texts, 4, 85)
 
 
+def test_keep_one_drops_no_other_text_of_an_id(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long), (1, "quite another text of the same id"), (1, long), (2, long + " more"),
+            (3, "quite another text of the same id"), (3, "and a third one that is new here"),
+            (4, ""), (4, "a text beside an empty one of its id"), (None, long)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("text", "doc_id")
+    got = [(r.doc_id, r.text) for r in ngram_join.keep_one(docs).collect()]
+    assert sorted(got, key=str) == sorted([*rows[:2], *rows[5:]], key=str)
+
+
 def test_encoder_equals_library(texts):
     code = encoder(tokenizer_file("word_bpe_49k.json"))
     plain = [t or "" for _, t in texts] + ["<|endoftext|> a<|endoftext|>b", "x́$$", "É'LL"]
