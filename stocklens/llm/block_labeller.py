@@ -122,9 +122,8 @@ def features(page: list[Block]) -> np.ndarray:
         for k, name in enumerate(block.path):
             x[i, _bucket(name)] = 1.0 if k < depth - 1 else 1.5
         text = block.text
-        words = text[:400].lower().split(" ", 24)[:24]  # wording only; the text itself stays whole
-        for word in words:
-            x[i, NAMES + zlib.crc32(word.encode()) % WORDS] += 1 / len(words)
+        places = [zlib.crc32(word) % WORDS for word in text.lower().encode().split(b" ")]
+        x[i, NAMES:NAMES + WORDS] = np.bincount(places, minlength=WORDS) / len(places)
         x[i, -5:] = (block.linked / len(text), min(1.0, len(text) / 400), text[-1] in ".!?:",
                      i / len(page), min(1.0, len(page) / 50))
     return x

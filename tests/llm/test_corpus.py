@@ -275,3 +275,10 @@ def test_hidden_elements_end_where_browsers_end_them(page):
     found = html_blocks.blocks(page)
     assert [b.text for b in found] == ["One", "Two"]
     assert all("head" not in b.path for b in found)
+
+
+def test_labeller_reads_all_words_of_a_block():
+    start = "word " * 100
+    one, other = (block_labeller.features(html_blocks.blocks(f"<p>{start}{end}</p>"))
+                  for end in ("subscribe to our newsletter", "rivers rise in the mountains"))
+    assert (one != other).any()
