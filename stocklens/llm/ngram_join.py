@@ -9,11 +9,11 @@ all partners; a longer one finds them with more matches to ask for.
 Frequent n-grams, such as those of a passage that many documents quote, would
 make most candidates. A list of the most frequent ones is drawn up first, and they
 come last in the order, for all documents alike; the result does not depend on what
-is listed. Those left in a prefix are left out of the search. Each document's prefix is
-long enough that more than its frequent n-grams must match; how many more
-is asked of a pair before its whole sets are compared. Documents that consist of
-frequent n-grams (large families of near copies) use their whole sets against
-the rest. Among themselves they are compared with one member per n-gram first and
+is listed. Those left in a prefix are left out of the search. All prefixes exceed the
+shortest safe length by the same rule. The matches that this allows to ask for, less
+the document's frequent n-grams in the prefix, are asked of a pair before its whole sets
+are compared. Documents for which none are left to ask for (large families of near
+copies) use their whole sets against the rest. Among themselves they are compared with one member per n-gram first and
 then with those members that are still apart.
 
 Null and empty texts have no n-grams and join nothing. A text of fewer words
