@@ -12,7 +12,9 @@ from stocklens.llm import (
     hosts,
     ngram_join,
     packing,
+    resampling,
     rules,
+    search,
     token_files,
     toxicity,
     warc,
@@ -121,3 +123,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def ngram_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their runs of four words."""
     return ngram_join.near_duplicates(scan(spark, root, "documents"), size=4, percent=85)
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by their words."""
+    return search.best_documents(scan(spark, root, "documents"), scan(spark, root, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark's texts."""
+    return resampling.resample(scan(spark, root, "documents"), scan(spark, root, "benchmark"),
+                               percent=10).select(
+        "doc_id", "n_features", "weight", "score", "rank")
