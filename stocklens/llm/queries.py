@@ -12,6 +12,7 @@ from stocklens.llm import (
     hosts,
     ngram_join,
     packing,
+    repeats,
     resampling,
     rules,
     search,
@@ -135,3 +136,9 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     return resampling.resample(scan(spark, root, "documents"), scan(spark, root, "benchmark"),
                                percent=10).select(
         "doc_id", "n_features", "weight", "score", "rank")
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the runs of 200 bytes that also start elsewhere."""
+    return repeats.remove_repeats(scan(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
