@@ -6,15 +6,16 @@ place, however the texts around them differ. Starts that share a trigger form a
 phrase; so texts are parsed alike wherever they are alike, and a dictionary of phrases
 stands for all of the text:
 
-1. A phrase's core, the bytes after its trigger that all its strings hold, must occur
-   again, or none of its strings does. That settles nearly all text that is unique.
+1. A phrase's core, the bytes that all its strings hold, must occur again, or none of
+   its strings does. That settles nearly all text that is unique.
 2. A phrase that occurs again whole, up to the end of its last string, repeats with all
    its strings. That settles the inside of copied text, however often it was copied.
 3. What is left are edges, where copies begin, end or were edited. Each different
-   phrase there gives one row per string, and equal ones are counted.
+   phrase there is cut into shorter pieces, which are settled in the same way, down to
+   single strings.
 
 Only counts are kept by phrase or string, so one that a third of all documents share is
-no heavier than others. Hashes tell strings apart: of 64 bits, and another 64 for the core.
+no heavier than others. Two hashes of 64 bits, of core and whole, tell strings apart.
 
 A null text counts as an empty one; texts of fewer bytes than ``SIZE`` keep all. Texts
 that occur twice are removed whole, repeated rows and ids included. An empty table
@@ -35,8 +36,8 @@ from pyspark.sql import functions as F
 from stocklens.llm.common import stored, text_or_empty
 
 SIZE = 200  # bytes of a string that may not repeat
-REACH = 120  # places that are searched for a trigger
-CORE = SIZE - REACH + 1
+REACH = 128  # places that are searched for a trigger
+WIDTHS = (16, 1)  # starts of the pieces that edges are cut into, turn by turn
 GRAM = 8  # bytes that a place's hash covers
 STRETCH = 1 << 20  # starts that are parsed at a time
 
@@ -73,74 +74,93 @@ def phrases(data: bytes) -> Iterator[tuple[int, int, int]]:
         yield from zip((first + at).tolist(), (last + at).tolist(), (trigger[first] + at).tolist())
 
 
-def core_of(view: memoryview, trigger: int) -> int:
-    return _signed(xxhash.xxh3_64_intdigest(view[trigger:trigger + CORE]))
+def pieces(first: int, last: int, trigger: int, width: int) -> Iterator[tuple[int, int, int]]:
+    """Cut a phrase into (first start, last start, latest possible start), where the
+    distance to the trigger, and so the string alone, decides on a start's piece."""
+    while first <= last:
+        latest = trigger - (trigger - first) // width * width
+        yield first, min(last, latest), latest
+        first = latest + 1
+
+
+def hashes(view: memoryview, first: int, last: int, latest: int, width: int) -> tuple[int, int]:
+    """Hashes of what all strings of a piece of ``width`` hold, and of the whole piece."""
+    return (_signed(xxhash.xxh3_64_intdigest(view[latest:latest - width + 1 + SIZE])),
+            _signed(xxhash.xxh3_64_intdigest(view[first:last + SIZE], latest - first + 1)))
+
+
+PIECE = ["first", "more", "core", "whole"]  # more: the last start less the first
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    """One row per document: its digest, and hashes of its phrases' cores and wholes."""
+    """One row per document: its size and digest, and its phrases."""
     def parse(batches):
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 data = text.encode()
                 view = memoryview(data)
-                found = [(core_of(view, t), _signed(xxhash.xxh3_64_intdigest(view[a:b + SIZE], t - a)))
-                         for a, b, t in phrases(data)]
+                found = [(a, b - a, *hashes(view, a, b, t, REACH)) for a, b, t in phrases(data)]
                 rows.append((doc, len(data), hashlib.sha256(data).digest(),
-                             [c for c, _ in found], [w for _, w in found]))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "digest", "cores", "wholes"]
-                               ).astype({"doc_id": "Int64"})
+                             *(zip(*found) if found else [[]] * 4)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "digest", *PIECE]).astype(
+                {"doc_id": "Int64"})
 
     return stored(docs.mapInPandas(
-        parse, "doc_id long, n_bytes long, digest binary, cores array<long>, wholes array<long>")
+        parse, "doc_id long, n_bytes long, digest binary, first array<int>, more array<short>,"
+               " core array<long>, whole array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "parsed-texts")
 
 
-def _strings(texts: DataFrame) -> DataFrame:
-    """One row per string of the phrases in ``edges``."""
+def _cut(texts: DataFrame, before: int, width: int) -> DataFrame:
+    """Pieces of ``width`` of those of width ``before`` that start at ``edges``."""
     def cut(batches):
         for batch in batches:
             for row, text, edges in zip(batch["row"], batch["text"], batch["edges"]):
-                if edges is None or not len(edges):
-                    continue
-                view, wanted, rows = memoryview(text.encode()), set(edges), []
-                for i, (first, last, trigger) in enumerate(phrases(view.obj)):
-                    if i in wanted:
-                        core = core_of(view, trigger)
-                        rows += [(row, a, core, _signed(xxhash.xxh3_64_intdigest(view[a:a + SIZE])))
-                                 for a in range(first, last + 1)]
-                yield pd.DataFrame(rows, columns=["row", "start", "core", "string"])
-
-    return texts.select("row", "text", "edges").mapInPandas(
-        cut, "row long, start int, core long, string long")
+                view, edges, rows = memoryview(text.encode()), set(edges), []
+                for first, last, trigger in phrases(view.obj):
+                    for a, b, latest in pieces(first, last, trigger, before):
+                        if a in edges:
+                            rows += [(row, c, d - c, *hashes(view, c, d, e, width))
+                                     for c, d, e in pieces(a, b, latest, width)]
+                yield pd.DataFrame(rows, columns=["row", *PIECE])
+
+    return stored(texts.select("row", "text", "edges").mapInPandas(
+        cut, "row long, first int, more short, core long, whole long"), "pieces-at-edges")
+
+
+def _settle(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(row, first, more) of the pieces that repeat whole, and per row the first starts
+    of ``edges``: one of each different piece that may share strings with others."""
+    again = found.groupBy("core").count().where("count > 1").select("core")
+    shared = stored(found.join(again, "core"), "shared-pieces")
+    kinds = stored(shared.groupBy("core", "whole").agg(
+        F.count("*").alias("times"), F.min(F.struct("row", "first")).alias("at")), "kinds-of-pieces")
+    repeated = shared.join(kinds.where("times > 1").select("core", "whole"), ["core", "whole"]
+                           ).select("row", "first", "more")
+    unsettled = kinds.where("times = 1").select("core").distinct()
+    return repeated, kinds.join(unsettled, "core").groupBy(F.col("at.row").alias("row")).agg(
+        F.collect_list("at.first").alias("edges"))
 
 
 def _without(texts: DataFrame) -> DataFrame:
-    """Texts without the strings that start in ``repeated`` phrases or at ``starts``."""
+    """Texts without the strings that start in the pieces of ``repeated``."""
     def remove(batches):
         for batch in batches:
             rows = []
-            for row, text, repeated, starts in zip(batch["row"], batch["text"], batch["repeated"],
-                                                   batch["starts"]):
-                data = text.encode()
+            for row, text, repeated in zip(batch["row"], batch["text"], batch["repeated"]):
+                data = np.frombuffer(text.encode(), "u1")
                 change = np.zeros(len(data) + 1, "i4")
-                if starts is not None:
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, np.asarray(starts) + SIZE, -1)
-                if repeated is not None and len(repeated):
-                    wanted = set(repeated)
-                    for i, (first, last, _) in enumerate(phrases(data)):
-                        if i in wanted:
-                            change[first] += 1
-                            change[last + SIZE] -= 1
+                for piece in repeated:
+                    change[piece["first"]] += 1
+                    change[piece["first"] + piece["more"] + SIZE] -= 1
                 gone = np.cumsum(change[:-1]) > 0
-                kept = np.frombuffer(data, "u1")[~gone].tobytes()
+                kept = data[~gone].tobytes()
                 rows.append((row, int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum()),
                              hashlib.sha256(kept).hexdigest(), kept))
             yield pd.DataFrame(rows, columns=["row", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return texts.select("row", "text", "repeated", "starts").mapInPandas(
+    return texts.select("row", "text", "repeated").mapInPandas(
         remove, "row long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
@@ -153,32 +173,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", text_or_empty().alias("text"))
     parsed = _parsed(docs)
     copies = parsed.groupBy("digest").agg(F.count("*").alias("copies"))
-    single = parsed.select("row", "digest").join(copies.where("copies = 1"), "digest")
-
-    every = parsed.select("row", F.posexplode(F.arrays_zip("cores", "wholes")).alias("phrase", "of")
-                          ).select("row", "phrase", F.col("of.cores").alias("core"),
-                                   F.col("of.wholes").alias("whole"))
-    again = every.groupBy("core").count().where("count > 1").select("core")
-    shared = stored(every.join(again, "core"), "shared-phrases")
-    kinds = stored(shared.groupBy("core", "whole").agg(
-        F.count("*").alias("times"), F.min(F.struct("row", "phrase")).alias("first")), "phrase-kinds")
-    repeated = (shared.join(kinds.where("times > 1").select("core", "whole"), ["core", "whole"])
-                .select("row", "phrase").join(single.select("row"), "row")
-                .groupBy("row").agg(F.collect_list("phrase").alias("repeated")))
-    # A phrase seen once may share strings with every other phrase of its core.
-    unsettled = kinds.where("times = 1").select("core").distinct()
-    edges = (kinds.join(unsettled, "core").groupBy(F.col("first.row").alias("row"))
-             .agg(F.collect_list("first.phrase").alias("edges")))
-
-    wanted = repeated.join(edges, "row", "full").join(parsed.select("row", "digest"), "row")
+    single = parsed.select("row", "digest").join(copies.where("copies = 1"), "digest").select("row")
+    repeated, edges = _settle(parsed.select("row", F.explode(F.arrays_zip(*PIECE)).alias("p")).select(
+        "row", *[F.col(f"p.{c}").alias(c) for c in PIECE]))
+    repeated = repeated.join(single, "row")  # copied texts go whole
+    wanted = repeated.select("row").union(edges.select("row")).distinct().join(
+        parsed.select("row", "digest"), "row")
     # The first row of a text stands for its copies.
     each = docs.select(F.unhex(F.sha2("text", 256)).alias("digest"), "text").dropDuplicates(["digest"])
-    texts = stored(each.join(wanted, "digest").drop("digest"), "texts-with-repeats")
-    strings = stored(_strings(texts), "strings-at-edges")
-    twice = strings.groupBy("core", "string").count().where("count > 1").select("core", "string")
-    starts = strings.join(twice, ["core", "string"]).groupBy("row").agg(
-        F.collect_list("start").alias("starts"))
-    left = _without(texts.join(starts, "row", "left").join(single.select("row"), "row", "left_semi"))
+    texts = stored(each.join(wanted, "digest").select("row", "text"), "texts-with-repeats")
+    before = REACH
+    for width in WIDTHS:
+        more, edges = _settle(_cut(texts.join(edges, "row"), before, width))
+        repeated, before = repeated.unionByName(more.join(single, "row")), width
+    runs = repeated.groupBy("row").agg(F.collect_list(F.struct("first", "more")).alias("repeated"))
+    left = _without(texts.join(runs, "row"))
 
     whole = (F.col("copies") > 1) & (F.col("n_bytes") >= SIZE)
     nothing = F.lit(b"")
