@@ -38,14 +38,9 @@ from stocklens.llm.common import stored, text_or_empty
 SIZE = 200  # bytes of a string that may not repeat
 REACH = 128  # places that are searched for a trigger
 WIDTHS = (16, 1)  # starts of the pieces that edges are cut into, turn by turn
-GRAM = 8  # bytes that a place's hash covers
 STRETCH = 1 << 20  # starts that are parsed at a time
 
 
-def _signed(number: int) -> int:
-    return number - (1 << 64) if number >> 63 else number
-
-
 def _smallest(values: np.ndarray, reach: int) -> np.ndarray:
     """Smallest of each ``reach`` neighbouring values, from running minima inside
     blocks of that length in both directions."""
@@ -58,20 +53,20 @@ def _smallest(values: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(backwards[:n], onwards[reach - 1:reach - 1 + n])
 
 
-def phrases(data: bytes) -> Iterator[tuple[int, int, int]]:
-    """(first start, last start, trigger) of every phrase of a text."""
+def phrases(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First starts, last starts and triggers of a text's phrases."""
+    found = [np.zeros((3, 0), "i8")]
     for at in range(0, len(data) - SIZE + 1, STRETCH):
-        part = np.frombuffer(data, "u1", min(STRETCH + SIZE - 1, len(data) - at), at)
-        places = len(part) - SIZE + REACH
-        gram = np.zeros(places, "u8")
-        for k in range(GRAM):
-            gram = gram << np.uint64(8) | part[k:k + places]
+        starts = min(STRETCH, len(data) - SIZE + 1 - at)
+        places = starts + REACH - 1
+        gram = np.ndarray(places, "<u8", data, at, 1)  # the 8 bytes from each place on
         mixed = (gram ^ (gram >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
         keys = (mixed & np.uint64(0xFFFFFFFF00000000)) | np.arange(places, dtype="u8")
         trigger = (_smallest(keys, REACH) & np.uint64(0xFFFFFFFF)).astype("i8")
-        first = np.flatnonzero(np.diff(trigger, prepend=-1))
-        last = np.append(first[1:], len(trigger)) - 1
-        yield from zip((first + at).tolist(), (last + at).tolist(), (trigger[first] + at).tolist())
+        first = np.concatenate([[0], np.flatnonzero(trigger[1:] != trigger[:-1]) + 1])
+        last = np.append(first[1:], starts) - 1
+        found.append(np.stack([first, last, trigger[first]]) + at)
+    return tuple(np.concatenate(found, 1))
 
 
 def pieces(first: int, last: int, trigger: int, width: int) -> Iterator[tuple[int, int, int]]:
@@ -85,8 +80,8 @@ def pieces(first: int, last: int, trigger: int, width: int) -> Iterator[tuple[in
 
 def hashes(view: memoryview, first: int, last: int, latest: int, width: int) -> tuple[int, int]:
     """Hashes of what all strings of a piece of ``width`` hold, and of the whole piece."""
-    return (_signed(xxhash.xxh3_64_intdigest(view[latest:latest - width + 1 + SIZE])),
-            _signed(xxhash.xxh3_64_intdigest(view[first:last + SIZE], latest - first + 1)))
+    return (xxhash.xxh3_64_intdigest(view[latest:latest - width + 1 + SIZE]),
+            xxhash.xxh3_64_intdigest(view[first:last + SIZE], latest - first + 1))
 
 
 PIECE = ["first", "more", "core", "whole"]  # more: the last start less the first
@@ -100,9 +95,11 @@ def _parsed(docs: DataFrame) -> DataFrame:
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 data = text.encode()
                 view = memoryview(data)
-                found = [(a, b - a, *hashes(view, a, b, t, REACH)) for a, b, t in phrases(data)]
-                rows.append((doc, len(data), hashlib.sha256(data).digest(),
-                             *(zip(*found) if found else [[]] * 4)))
+                first, last, trigger = phrases(data)
+                both = np.array([hashes(view, a, b, t, REACH) for a, b, t in zip(
+                    first.tolist(), last.tolist(), trigger.tolist())], "u8").reshape(-1, 2).view("i8")
+                rows.append((doc, len(data), hashlib.sha256(data).digest(), first.astype("i4"),
+                             (last - first).astype("i2"), both[:, 0], both[:, 1]))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "digest", *PIECE]).astype(
                 {"doc_id": "Int64"})
 
@@ -116,14 +113,17 @@ def _cut(texts: DataFrame, before: int, width: int) -> DataFrame:
     """Pieces of ``width`` of those of width ``before`` that start at ``edges``."""
     def cut(batches):
         for batch in batches:
+            rows = []
             for row, text, edges in zip(batch["row"], batch["text"], batch["edges"]):
-                view, edges, rows = memoryview(text.encode()), set(edges), []
-                for first, last, trigger in phrases(view.obj):
-                    for a, b, latest in pieces(first, last, trigger, before):
-                        if a in edges:
-                            rows += [(row, c, d - c, *hashes(view, c, d, e, width))
-                                     for c, d, e in pieces(a, b, latest, width)]
-                yield pd.DataFrame(rows, columns=["row", *PIECE])
+                view = memoryview(text.encode())
+                first, last, trigger = phrases(view.obj)
+                within = np.searchsorted(first, edges, "right") - 1
+                for a, b, t in zip(edges.tolist(), last[within].tolist(), trigger[within].tolist()):
+                    _, b, latest = next(pieces(a, b, t, before))
+                    rows += [(row, c, d - c, *hashes(view, c, d, e, width))
+                             for c, d, e in pieces(a, b, latest, width)]
+            found = np.array(rows, "u8").reshape(-1, 5).view("i8")
+            yield pd.DataFrame(found, columns=["row", *PIECE])
 
     return stored(texts.select("row", "text", "edges").mapInPandas(
         cut, "row long, first int, more short, core long, whole long"), "pieces-at-edges")
