@@ -10,7 +10,7 @@ requests; no per-alert sequential pass is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions.parsing import Field, js_number, js_number_of_text, parse_body, positive_whole
@@ -25,13 +25,17 @@ ALERT_COLUMNS = ["alert_id", "product_id", "alert_type", "message", "severity",
 
 # ------------------------------------------------------------------ rules
 
+def low_stock_severity(stock: Column, level: Column) -> Column:
+    """How empty a product at or below its reorder level is."""
+    return (F.when(stock == 0, "critical").when(stock <= F.floor(level / F.lit(2.0)), "high")
+            .otherwise("medium"))
+
+
 def low_stock_alerts(products: DataFrame) -> DataFrame:
     """A low-stock alert for every product at or below its reorder level
     (active or not), graded by how empty it is."""
     stock, level = F.col("current_stock"), F.col("reorder_level")
-    severity = (F.when(stock == 0, "critical")
-                .when(stock <= F.floor(level / F.lit(2.0)), "high")
-                .otherwise("medium"))
+    severity = low_stock_severity(stock, level)
     message = F.concat(F.col("product_name"), F.lit(" is low on stock ("), stock.cast("string"),
                        F.lit(" left, reorder at "), level.cast("string"), F.lit(")"))
     return products.where(stock <= level).select(
