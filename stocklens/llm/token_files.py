@@ -27,7 +27,7 @@ import zlib
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocklens.llm.common import running_start, shuffle_partitions, stored, text_or_empty
@@ -185,8 +185,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         spark.read.format("binaryFile").load(path).select("content").mapInPandas(
             read, "doc_id long, shard long, number long, start long, n_tokens long,"
                   " ids_crc32 long"), "token-documents")
-    order = (F.col("shard") * 4096 + F.col("number")).alias("place")
-    sizes = rows.groupBy(order).agg(F.sum("n_tokens").alias("size"))
-    base = running_start(sizes, "place", "size", "base").select("place", "base")
-    return rows.withColumn("place", order).join(base, "place").select(
-        "doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
+    # Blocks follow one another within a shard, shards by their number.
+    inside = Window.partitionBy("shard").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("shard", "number").agg(F.sum("n_tokens").alias("size")).select(
+        "shard", "number", F.coalesce(F.sum("size").over(inside), F.lit(0)).alias("before"))
+    shards = running_start(rows.groupBy("shard").agg(F.sum("n_tokens").alias("size")),
+                           "shard", "size", "base").drop("size")
+    return rows.join(blocks, ["shard", "number"]).join(shards, "shard").select(
+        "doc_id", (F.col("base") + F.col("before") + F.col("start")).alias("start"), "n_tokens",
+        "ids_crc32")

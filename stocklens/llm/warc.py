@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -166,9 +168,29 @@ def reachable(candidates: DataFrame) -> DataFrame:
     return runs.join(reached, ["file", "run"]).where("at >= entry").drop("run", "entry")
 
 
+@contextmanager
+def same_splits(spark: SparkSession) -> Iterator[None]:
+    """Cut files alike in every read, even if executors join or leave in between."""
+    keys = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.maxPartitionBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")}
+    before = {key: spark.conf.get(key, None) for key in keys}
+    for key, value in keys.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record: its id, type, the record it refers to, and size and
     digest of its full payload."""
+    with same_splits(spark):
+        return _read(spark, path)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
     pieces = stored(_pieces(spark, path, f"size long, head long, block_size long, whole boolean, {FIELDS}",
                             _candidate), "archive-pieces")
     splits = pieces.groupBy("file", "block").agg(F.sum("size").alias("size"))
@@ -206,4 +228,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             yield pd.DataFrame([parse_record(x) for x in whole
                                 if _is_whole(x, *header_sizes(x))], columns=fields)
 
-    return found.union(joined.select("parts").mapInPandas(parse, FIELDS))
+    # Written here, while the splits are those of the first read.
+    return found.union(stored(joined.select("parts").mapInPandas(parse, FIELDS), "cut-records"))
