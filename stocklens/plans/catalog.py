@@ -132,29 +132,16 @@ def apply_user_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def run_apply_user_requests(spark: SparkSession, root: str,
                             out_dir: str) -> tuple[DataFrame, dict[str, str]]:
-    """Apply registrations, role changes, deactivations and upserts in
-    arrival order; upserts change stored users before later requests are
-    judged. Writes the next users table and the refused requests."""
+    """Apply registrations, role changes, deactivations and upserts in arrival
+    order. Writes the next users table and the refused requests."""
     requests, users = read_tables(spark, root, "user_requests", "users")
-    ups = materialize(usr.upsert_users(requests, users))
-    events = ups.where(F.col("action") == "update").select("user_id", "seq", "role",
-                                                            "is_active")
-    decided = usr.user_request_outcomes(requests, users, ("register", "set_role", "deactivate"),
-                                        upserts=events)
-    nxt = usr.next_users(users, decided, ups, decided.where(F.col("action") == "register")
-                         .withColumn("role", F.when(F.col("role").isNull()
-                                                    | (F.col("role") == ""), F.lit("staff"))
-                                     .otherwise(F.col("role"))))
-    outcomes = decided.select("seq", "action", F.col("target_id").alias("user_id"),
-                              "outcome").unionByName(
-        ups.select("seq", F.lit("upsert").alias("action"), "user_id",
-                   F.concat(F.lit("upsert_"), F.col("action")).alias("outcome")))
+    decided = usr.apply_requests(requests, users)
+    outcomes = decided.select("seq", "action", F.coalesce("changed_id", "target_id").alias("user_id"),
+                              "outcome")
     paths = {
-        "users": write_table(nxt, f"{out_dir}/users"),
-        "quarantine": write_table(
-            outcomes.where(~F.col("outcome").isin("created", "changed", "deactivated",
-                                                   "upsert_update", "upsert_insert")),
-            f"{out_dir}/user_quarantine"),
+        "users": write_table(usr.users_after(decided, users), table_path(out_dir, "users")),
+        "quarantine": write_table(outcomes.where(decided["changed_id"].isNull()),
+                                  f"{out_dir}/user_quarantine"),
     }
     return outcomes, paths
 
