@@ -11,7 +11,7 @@ from stocklens.operators import users as usr
 from stocklens.operators.common import materialize
 from stocklens.schemas import ALL_TABLES, STORED_TABLES
 from stocklens.session import path_exists, run_folder
-from stocklens.sources.sinks import write_table
+from stocklens.sources.sinks import write_stored, write_table
 from stocklens.sources.tables import read_table, read_tables, table_path
 
 
@@ -26,8 +26,7 @@ def insert_products(spark: SparkSession, root: str, out_dir: str | None = None)
                                                  "categories")
     out_dir = out_dir or run_folder(spark, "insert_products")
     out = materialize(prd.insert_products(requests, products, categories))
-    write_table(products.unionByName(prd.new_product_rows(out, products)),
-                table_path(out_dir, "products"))
+    write_stored(products.unionByName(prd.new_product_rows(out, products)), out_dir, "products")
     write_table(out.where(F.col("outcome") != "created").select("seq", "outcome")
                 .join(requests.dropDuplicates(["seq"]), "seq"), f"{out_dir}/product_quarantine")
     return out.select("seq", "outcome", "sku", "product_name", "category_id", "unit_price",
@@ -46,8 +45,8 @@ def deactivate_products(spark: SparkSession, root: str, out_dir: str | None = No
     """Delete requests only: writes the next products table."""
     requests, products = read_tables(spark, root, "product_requests", "products")
     out = materialize(prd.deactivate_products(requests, products))
-    write_table(prd.apply_deactivations(products, out),
-                table_path(out_dir or run_folder(spark, "deactivate_products"), "products"))
+    write_stored(prd.apply_deactivations(products, out),
+                 out_dir or run_folder(spark, "deactivate_products"), "products")
     return out.select("seq", "product_id", "outcome")
 
 
@@ -76,7 +75,7 @@ def run_apply_product_requests(spark: SparkSession, root: str,
                 .unionByName(retired.select("seq", F.lit("delete").alias("action"),
                                             "product_id", "outcome")))
     paths = {
-        "products": write_table(nxt, f"{out_dir}/products"),
+        "products": write_stored(nxt, out_dir, "products"),
         "quarantine": write_table(
             outcomes.where(~F.col("outcome").isin("created", "updated", "deactivated")),
             f"{out_dir}/product_quarantine"),
@@ -90,7 +89,7 @@ def unique_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_users(spark: SparkSession, out_dir: str | None, users: DataFrame) -> None:
-    write_table(users, table_path(out_dir or run_folder(spark, "users"), "users"))
+    write_stored(users, out_dir or run_folder(spark, "users"), "users")
 
 
 def insert_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -139,7 +138,7 @@ def run_apply_user_requests(spark: SparkSession, root: str,
     outcomes = decided.select("seq", "action", F.coalesce("changed_id", "target_id").alias("user_id"),
                               "outcome")
     paths = {
-        "users": write_table(usr.users_after(decided, users), table_path(out_dir, "users")),
+        "users": write_stored(usr.users_after(decided, users), out_dir, "users"),
         "quarantine": write_table(outcomes.where(decided["changed_id"].isNull()),
                                   f"{out_dir}/user_quarantine"),
     }

@@ -20,8 +20,9 @@ from stocklens.operators import sales as sal
 from stocklens.operators.common import materialize
 
 from stocklens.session import path_exists, run_folder
-from stocklens.sources.sinks import export_report, write_table
-from stocklens.sources.tables import read_table, read_tables, table_path
+from stocklens.sources.sinks import (append_rows, declared, export_report, write_stored,
+                                     write_table)
+from stocklens.sources.tables import read_table, read_tables, table_parts
 
 
 DECIDED = "decided_requests"  # seq of every request that a posting run has decided
@@ -32,8 +33,8 @@ def run_post_movement_requests(spark: SparkSession, root: str, out_dir: str,
     """Post movement requests onto the tables under ``root``.
 
     Writes under ``out_dir``: the outcome of every request, the refused
-    ones as a quarantine, the ledger with posted rows appended (dated by
-    ``requested_at``), products with stock levels applied, and the stock
+    ones as a quarantine, the posted rows as a part of the ledger (dated by
+    ``requested_at``; earlier parts stay where they are), products with stock levels applied, and the stock
     history with the day's snapshots upserted. The table of decided requests
     lies beside the ledger and grows with it: requests that any earlier run
     decided are skipped, so no rerun posts them again.
@@ -42,39 +43,25 @@ def run_post_movement_requests(spark: SparkSession, root: str, out_dir: str,
         requests = read_table(spark, root, "movement_requests")
     products, tx, history = read_tables(spark, root, "products", "transactions",
                                         "stock_history")
-    decided = None
-    if path_exists(spark, table_path(root, DECIDED)):
-        decided = spark.read.parquet(table_path(root, DECIDED))
+    parts = table_parts(spark, root, DECIDED)
+    if path_exists(spark, parts[0]):
+        decided = spark.read.parquet(*parts)
         requests = requests.join(decided, "seq", "left_anti")
     outcomes = materialize(led.post_movement_requests(requests, products, tx))
     posted = led.ledger_rows(outcomes).select(*tx.columns)
-    newly = outcomes.select("seq")
     paths = {
         "outcomes": write_table(outcomes, f"{out_dir}/movement_outcomes"),
         "quarantine": write_table(outcomes.where(F.col("outcome") != "posted"),
                                   f"{out_dir}/movement_quarantine"),
-        "decided": write_table(newly if decided is None else decided.unionByName(newly),
-                               table_path(out_dir, DECIDED)),
-        "transactions": write_table(tx.unionByName(posted), table_path(out_dir, "transactions")),
-        "products": write_table(led.next_products(products, outcomes),
-                                table_path(out_dir, "products")),
-        "stock_history": write_table(
-            _history_rows(led.merge_stock_history(history, led.daily_stock_history(outcomes)),
-                          history), table_path(out_dir, "stock_history")),
+        "decided": append_rows(outcomes.select("seq"), root, out_dir, DECIDED),
+        "transactions": append_rows(declared(posted, "transactions"), root, out_dir, "transactions"),
+        "products": write_stored(led.next_products(products, outcomes), out_dir, "products"),
+        "stock_history": write_stored(led.merge_stock_history(
+            history, led.daily_stock_history(outcomes)), out_dir, "stock_history"),
     }
     return paths
 
 
-def _history_rows(merged: DataFrame, history: DataFrame) -> DataFrame:
-    """Merged snapshots in the stored table's layout."""
-    return merged.select(
-        "history_id", "product_id", "date", "opening_stock",
-        F.col("closing_stock").cast("int").alias("closing_stock"),
-        F.col("stock_in").cast("int").alias("stock_in"),
-        F.col("stock_out").cast("int").alias("stock_out"),
-        "created_at").select(*history.columns)
-
-
 def post_movement_requests_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the posting job into a fresh folder; return the outcome rows."""
     out = run_folder(spark, "ledger")
@@ -123,13 +110,14 @@ def run_daily_sales(spark: SparkSession, root: str, out_dir: str) -> str:
     """Derive the daily demand table from stock-out movements and write it
     as a new version of ``sales_data``."""
     daily = sal.daily_sales(read_table(spark, root, "transactions"))
-    return write_table(daily, table_path(out_dir, "sales_data"))
+    return write_stored(daily.withColumn("created_at", F.current_timestamp()), out_dir, "sales_data")
 
 
 def daily_sales_job(spark: SparkSession, root: str) -> DataFrame:
     path = run_daily_sales(spark, root, run_folder(spark, "daily_sales"))
-    return spark.read.parquet(path).select("product_id", "sale_date", "quantity_sold", "revenue",
-                                           "sales_id")
+    return spark.read.parquet(path).select(
+        "product_id", "sale_date", F.col("quantity_sold").cast("bigint").alias("quantity_sold"),
+        F.col("revenue").cast("decimal(20,2)").alias("revenue"), "sales_id")
 
 
 def run_export_inventory_report(spark: SparkSession, root: str, out_dir: str,
@@ -185,10 +173,10 @@ def run_forecast(spark: SparkSession, root: str, out_dir: str, days: int = 30,
     summary = fc.summary_from_stats(stats, chosen, days, as_of)
     changes = al.reconcile_stockout_alerts(alerts, summary, days)
     paths = {
-        "forecasts": write_table(fc.replace_forecasts(forecasts, rows, chosen, as_of),
-                                 table_path(out_dir, "forecasts")),
-        "alerts": write_table(al.apply_stockout_changes(alerts, changes, f"{as_of} 00:00:00"),
-                              table_path(out_dir, "alerts")),
+        "forecasts": write_stored(fc.replace_forecasts(forecasts, rows, chosen, as_of),
+                                  out_dir, "forecasts"),
+        "alerts": write_stored(al.apply_stockout_changes(alerts, changes, f"{as_of} 00:00:00"),
+                               out_dir, "alerts"),
     }
     return rows, paths
 

@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stocklens.schemas import ALL_TABLES
+from stocklens.session import path_exists
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_parts(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders that hold a table's rows: those listed in ``<name>.parts`` where a
+    job appended to a table of another folder, else the table's own."""
+    listed = f"{root.rstrip('/')}/{name}.parts"
+    if path_exists(spark, listed):
+        return [r.value for r in spark.read.text(listed).collect()]
+    return [table_path(root, name)]
+
+
 def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
@@ -31,7 +41,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     schema = ALL_TABLES[name]
-    return spark.read.schema(_nullable(schema)).parquet(table_path(root, name))
+    return spark.read.schema(_nullable(schema)).parquet(*table_parts(spark, root, name))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

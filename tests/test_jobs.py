@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from stocklens.operators import forecast as fc
 from stocklens.operators import ledger as led
 from stocklens.operators import sales as sal
 from stocklens.plans import catalog, jobs
@@ -22,7 +24,9 @@ def test_posting_rerun_posts_nothing_twice(spark, small_root, scratch_dir):
                                                 f"{scratch_dir}/{run}", requests=requests)
         assert spark.read.parquet(again["outcomes"]).count() == 0
     posted = spark.read.parquet(first["outcomes"]).where(F.col("outcome") == "posted").count()
-    ledger = spark.read.parquet(again["transactions"])
+    ledger = read_tables(spark, f"{scratch_dir}/2", "transactions")[0]
+    assert spark.read.parquet(first["transactions"]).count() == posted  # its own rows only
+    assert spark.read.parquet(again["transactions"]).count() == 0
     assert ledger.count() == tx.count() + posted
     assert ledger.select("transaction_id").distinct().count() == ledger.count()
     kept = ["history_id", "created_at"]
@@ -60,6 +64,7 @@ def test_queries_write_their_next_table(spark, small_root, scratch_dir):
         out = f"{scratch_dir}/{query.__name__}"
         done = query(spark, small_root, out_dir=out).where(F.col("outcome") == accepted).count()
         written = read_tables(spark, out, table)[0]
+        written.write.format("noop").mode("overwrite").save()  # every column can be read
         assert written.count() == before[table].count() + change * done, query.__name__
         assert set(written.columns) == set(before[table].columns)
     inserted = catalog.upsert_users(spark, small_root, out_dir=scratch_dir).where(
@@ -72,6 +77,52 @@ def test_queries_write_their_next_table(spark, small_root, scratch_dir):
     assert read_tables(spark, scratch_dir, "stock_history")[0].count() == merged.count()
 
 
+def test_jobs_write_tables_that_queries_read(spark, small_root, scratch_dir):
+    from stocklens.plans import alerts
+
+    runs = {"sales_data": jobs.run_daily_sales, "alerts": alerts.run_refresh_stockout_alerts,
+            "products": catalog.run_apply_product_requests, "users": catalog.run_apply_user_requests}
+    for table, run in runs.items():
+        run(spark, small_root, f"{scratch_dir}/{table}")
+        assert len(read_tables(spark, f"{scratch_dir}/{table}", table)[0].collect()) > 0
+    alerts.run_apply_alert_requests(spark, small_root, f"{scratch_dir}/upkeep")
+    assert read_tables(spark, f"{scratch_dir}/upkeep", "alerts")[0].collect()
+
+
+def test_nightly_run_resumes_and_posts_once(spark, small_root, scratch_dir, monkeypatch):
+    from stocklens.plans import nightly
+
+    with monkeypatch.context() as stop:
+        stop.setattr(nightly.sal, "daily_sales", lambda tx: 1 / 0)  # stopped after posting
+        with pytest.raises(ZeroDivisionError):
+            nightly.run_nightly(spark, small_root, f"{scratch_dir}/1")
+    with monkeypatch.context() as once:
+        once.setattr(nightly, "run_post_movement_requests", None)  # must not run again
+        last = nightly.run_nightly(spark, small_root, f"{scratch_dir}/1")
+    report = {r.product_id: r for r in nightly.nightly_report(spark, f"{scratch_dir}/1").collect()}
+
+    requests, products, tx = read_tables(spark, small_root, "movement_requests", "products",
+                                         "transactions")
+    posted = led.post_movement_requests(requests, products, tx).where("outcome = 'posted'")
+    moved = {r.product_id: r["count"] for r in posted.groupBy("product_id").count().collect()}
+    ledger = read_tables(spark, last, "transactions")[0]
+    assert ledger.count() == tx.count() + sum(moved.values())
+    stock = {r.product_id: r.current_stock for r in led.next_products(
+        products, posted).where("is_active").collect()}
+    assert {p: r.current_stock for p, r in report.items()} == stock
+    assert {p: r.posted_movements for p, r in report.items() if r.posted_movements} == moved
+    sold = ledger.where("transaction_type = 'out' and transaction_date is not null").agg(
+        F.sum("quantity")).first()[0]
+    assert read_tables(spark, last, "sales_data")[0].agg(F.sum("quantity_sold")).first()[0] == sold
+    summary = fc.forecast_summary(*read_tables(spark, last, "products", "sales_data"), 30, "2026-01-01")
+    risky = {r.product_id for r in summary.where("at_risk").collect()}
+    assert {p for p, r in report.items() if r.at_risk} == risky
+    assert {r.alert_action for p, r in report.items() if p in risky} <= {"insert", "refresh"}
+
+    again = jobs.run_post_movement_requests(spark, last, f"{scratch_dir}/2", requests=requests)
+    assert spark.read.parquet(again["outcomes"]).count() == 0
+
+
 def test_export_reads_back_unchanged(spark, small_root, scratch_dir):
     path = jobs.run_export_inventory_report(spark, small_root, scratch_dir)
     jobs.run_export_inventory_report(spark, small_root, scratch_dir)
