@@ -13,7 +13,7 @@ _TX_COLS = ["transaction_id", "product_id", "sku", "product_name", "transaction_
             "transaction_date"]
 
 
-def _enrich(tx: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+def with_names(tx: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Movements of existing products with sku, name and creator name.
 
     Users are a fixed-size dimension and broadcast behind a size check;
@@ -25,19 +25,22 @@ def _enrich(tx: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
             .join(names, "created_by", "left"))
 
 
-def transaction_history(tx: DataFrame, products: DataFrame, users: DataFrame, product_id=None,
-                        movement_type: str | None = None, start=None, end=None) -> DataFrame:
-    """Filtered movement history; an unknown type is an error."""
-    cond = day_range(F.col("transaction_date"), start, end)
+def chosen_movements(tx: DataFrame, product_id=None, movement_type: str | None = None) -> DataFrame:
+    """Movements of one product or type, if given; an unknown type is an error."""
     if movement_type is not None:
         t = movement_type.strip().lower()
         if t not in MOVEMENT_TYPES:
             raise ValueError(f"transaction type must be one of {MOVEMENT_TYPES}")
-        cond = cond & (F.col("transaction_type") == t)
-    if product_id is not None:
-        cond = cond & (F.col("product_id") == int(product_id))
-    return _enrich(tx.where(cond), products, users).select(*_TX_COLS, "created_by",
-                                                           "created_by_name")
+        tx = tx.where(F.col("transaction_type") == t)
+    return tx if product_id is None else tx.where(F.col("product_id") == int(product_id))
+
+
+def transaction_history(tx: DataFrame, products: DataFrame, users: DataFrame, product_id=None,
+                        movement_type: str | None = None, start=None, end=None) -> DataFrame:
+    """Filtered movement history; an unknown type is an error."""
+    chosen = chosen_movements(tx, product_id, movement_type).where(
+        day_range(F.col("transaction_date"), start, end))
+    return with_names(chosen, products, users).select(*_TX_COLS, "created_by", "created_by_name")
 
 
 def transaction_report(tx: DataFrame, products: DataFrame, users: DataFrame,
@@ -46,7 +49,7 @@ def transaction_report(tx: DataFrame, products: DataFrame, users: DataFrame,
     cond = day_range(F.col("transaction_date"), start, end)
     if movement_type in MOVEMENT_TYPES:
         cond = cond & (F.col("transaction_type") == movement_type)
-    return _enrich(tx.where(cond), products, users).select(*_TX_COLS, "created_by_name")
+    return with_names(tx.where(cond), products, users).select(*_TX_COLS, "created_by_name")
 
 
 def clamp_limit(limit, default: int = 50, high: int = 200) -> int:
@@ -71,7 +74,7 @@ def transaction_report_page(tx: DataFrame, products: DataFrame, users: DataFrame
         page_no = 1
     skip = (page_no - 1) * size
     order = [F.desc("transaction_date"), F.desc("transaction_id")]
-    rows = (_enrich(tx, products, users)
+    rows = (with_names(tx, products, users)
             .select("transaction_id", "product_id", "transaction_type", "quantity",
                     "total_amount", "transaction_date", "created_by_name")
             .orderBy(*order).offset(skip).limit(size))
@@ -86,29 +89,3 @@ def page_info(tx: DataFrame, limit=50) -> DataFrame:
     return tx.agg(total.alias("total"),
                   F.ceil(total / F.lit(float(size))).cast("bigint").alias("total_pages"),
                   F.lit(size).cast("int").alias("page_limit"))
-
-
-
-
-def paginate(df: DataFrame, order: list, page=1, limit=20, high: int | None = None) -> DataFrame:
-    """One page of any DataFrame: sort by ``order`` (columns), skip
-    ``(page - 1) * limit`` rows and take ``limit``. A negative page or
-    limit is an error; ``high`` clamps the limit when given. Planned as a
-    bounded top-k per task."""
-    page_no, size = int(page), int(limit)
-    if page_no < 1 or size < 0:
-        raise ValueError("page must be at least 1 and limit non-negative")
-    if high is not None:
-        size = max(1, min(int(high), size))
-    return df.orderBy(*order).offset((page_no - 1) * size).limit(size)
-
-
-def count_pages(df: DataFrame, limit=20) -> DataFrame:
-    """Row count and page count of a (filtered) DataFrame for a page size."""
-    size = int(limit)
-    if size < 1:
-        raise ValueError("limit must be at least 1")
-    total = F.count(F.lit(1))
-    return df.agg(total.alias("total"),
-                  F.ceil(total / F.lit(float(size))).cast("bigint").alias("total_pages"),
-                  F.lit(size).cast("int").alias("page_limit"))
