@@ -41,9 +41,10 @@ RULES = {
 VOTES = (-1, 0, 1)
 # How rules are taken to vote before any document is seen: on good documents, by the
 # rule that finds a kind of junk, and by the other rules on that junk.
-ON_GOOD, ON_OWN, ON_OTHER = (0.002, 0.298, 0.7), (0.9, 0.05, 0.05), (0.1, 0.3, 0.6)
-# A rule votes bad on no more than this share of good documents.
-FALSE_ALARMS = 0.002
+ON_GOOD, ON_OWN, ON_OTHER = (0.02, 0.28, 0.7), (0.9, 0.05, 0.05), (0.1, 0.3, 0.6)
+# A rule votes bad on a share of good documents within these bounds. So one bad vote
+# among good ones drops a document only where such documents are a common kind of junk.
+FALSE_ALARMS = 0.01, 0.02
 
 
 def _kept_length(text: Column, members: str) -> Column:
@@ -155,7 +156,7 @@ def fit_accuracies(patterns: list[tuple[tuple[int, ...], int]], rules: int,
         votes = [[[x / sum(of) for x in of] for of in row] for row in seen]
         for j in range(rules):  # each kind stays what it is named for
             votes[j + 1][j] = _bounded(votes[j + 1][j], least=0.5)
-            votes[0][j] = _bounded(votes[0][j], most=FALSE_ALARMS)
+            votes[0][j] = _bounded(votes[0][j], *FALSE_ALARMS)
         if max(abs(a - b) for a, b in zip(before, shares)) < 1e-9:
             break
     return shares, votes

@@ -75,7 +75,15 @@ def test_votes_outweigh_one_another():
     good, symbols = (1, 1, 1, 0, 1, 1, 1), (-1, 1, 1, 0, 1, 1, 1)
     shares, votes = rules.fit_accuracies([(good, 900), (symbols, 80)], 7)
     assert rules.kind_odds(good, shares, votes)[0] > 0.9
-    assert rules.kind_odds(symbols, shares, votes)[0] < 0.5
+    assert rules.kind_odds(symbols, shares, votes)[0] < 0.5  # a common kind of junk
+
+
+def test_one_bad_vote_among_good_ones_keeps_a_document():
+    good, junk = (1, 1, 1, 0, 1, 1, 1), (1, -1, -1, 0, -1, 1, 1)
+    lone = [tuple(-1 if i == j else v for i, v in enumerate(good)) for j in range(7)]
+    shares, votes = rules.fit_accuracies([(good, 9000), (junk, 300), *((p, 9) for p in lone)], 7)
+    assert all(rules.kind_odds(p, shares, votes)[0] > 0.5 for p in lone)
+    assert rules.kind_odds(junk, shares, votes)[0] < 0.5
 
 
 def test_keep_good_keeps_columns(docs):
