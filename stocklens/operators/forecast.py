@@ -209,6 +209,26 @@ def summary_from_stats(stats: DataFrame, products: DataFrame, days: int = 30,
     check_horizon(days)
     preds = stats.select("product_id", "recent_average", "model_accuracy",
                          prediction_array(stats, days).alias("_p"))
+    return _summary(preds, products, days, as_of, min_demand, max_days)
+
+
+def summary_from_rows(rows: DataFrame, stats: DataFrame, products: DataFrame, days: int = 30,
+                      as_of="2026-01-01", min_demand: float = 0.25,
+                      max_days: int = 30) -> DataFrame:
+    """:func:`forecast_summary` from daily forecast rows, whichever model made them:
+    totals, risk and cover follow these predictions. Adds ``model_used``."""
+    check_horizon(days)
+    found = rows.groupBy("product_id").agg(
+        F.array_sort(F.collect_list(F.struct("forecast_date", "predicted_demand"))).alias("_s"),
+        F.first("model_accuracy").alias("model_accuracy"), F.first("model_used").alias("model_used"))
+    preds = found.join(stats.select("product_id", "recent_average"), "product_id").select(
+        "product_id", "recent_average", "model_accuracy", F.col("_s.predicted_demand").alias("_p"))
+    return _summary(preds, products, days, as_of, min_demand, max_days).join(
+        found.select("product_id", "model_used"), "product_id")
+
+
+def _summary(preds: DataFrame, products: DataFrame, days: int, as_of, min_demand: float,
+             max_days: int) -> DataFrame:
     header = active_products(products).select("product_id", "sku", "product_name",
                                               "current_stock")
     joined = header.join(preds, "product_id")
@@ -222,10 +242,10 @@ def summary_from_stats(stats: DataFrame, products: DataFrame, days: int = 30,
         "risk_average_daily_demand", "applied_days_threshold", "min_daily_demand_threshold")
 
 
-def forecast_backtest(products: DataFrame, sales_data: DataFrame, first_cutoff="2025-07-01",
-                      cutoffs: int = 26, days: int = 7) -> DataFrame:
-    """Weekly back-test: at each cutoff c, forecast c .. c+6 from the sales
-    before c and compare with the demand recorded on those days.
+def backtest_cutoffs(products: DataFrame, sales_data: DataFrame, first_cutoff="2025-07-01",
+                     cutoffs: int = 26, days: int = 7) -> DataFrame:
+    """Per active product and weekly cutoff c, the forecast for c .. c+6 from the
+    sales before c (``predicted``) and the demand recorded on those days (``actual``).
 
     Each product's full daily series (negatives kept for the actuals) is one
     bounded array; cutoffs are generated per product, never cross-joined.
@@ -249,12 +269,17 @@ def forecast_backtest(products: DataFrame, sales_data: DataFrame, first_cutoff="
     cut = cut.withColumn("actual", F.aggregate(window, F.lit(0).cast("bigint"),
                                                lambda acc, e: acc + e["quantity"]))
     stats = series_stats(F.col("series"))
-    cut = cut.select("product_id", "actual", stats["recent"].alias("recent"),
+    cut = cut.select("product_id", "c", "actual", stats["recent"].alias("recent"),
                      stats["previous"].alias("previous"))
     preds = predictions(F.col("recent"), F.col("recent") - F.col("previous"), days)
-    cut = cut.withColumn("predicted", _sum(preds))
-    return (cut.groupBy("product_id")
-            .agg(F.count(F.lit(1)).cast("int").alias("cutoffs"),
+    return cut.select("product_id", F.col("c").alias("cutoff"), _sum(preds).alias("predicted"), "actual")
+
+
+def forecast_backtest(products: DataFrame, sales_data: DataFrame, first_cutoff="2025-07-01",
+                      cutoffs: int = 26, days: int = 7) -> DataFrame:
+    """Weekly back-test of the statistical forecast, summed up per product."""
+    return (backtest_cutoffs(products, sales_data, first_cutoff, cutoffs, days)
+            .groupBy("product_id").agg(F.count(F.lit(1)).cast("int").alias("cutoffs"),
                  F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mean_abs_error"),
                  F.sum("predicted").alias("total_predicted"),
                  F.sum("actual").cast("bigint").alias("total_actual")))

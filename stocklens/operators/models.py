@@ -5,21 +5,23 @@ NumPy arrays: ``x`` is the day offset of each observed date from ``as_of``
 (negative), ``y`` the daily total, ``future_x`` the offsets 1..H. It runs once
 per product inside ``applyInPandas`` on that product's daily series, which
 is bounded by the calendar rather than by the size of the sales table. A
-model that raises, or returns a wrong-sized or non-finite result, fails for
-that product alone; the product then gets the statistical forecast, and
+model that raises, or returns a wrong-sized or non-finite result or one that the
+forecasts table can't hold, fails for that product alone; the product then gets the statistical forecast, and
 ``model_used`` says which ran. A model is only fitted on at least two
 distinct dates.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions.rounding import r2_array
+from stocklens.functions.rounding import r2, r2_array
 from stocklens.operators import forecast as fc
 from stocklens.operators.common import materialize, ship_by_value
 from stocklens.operators.sales import daily_demand
@@ -27,6 +29,7 @@ from stocklens.operators.sales import daily_demand
 MODEL_SCHEMA = ("product_id long, forecast_date date, predicted_demand double, "
                 "confidence_lower double, confidence_upper double, model_accuracy double, "
                 "model_used string")
+LARGEST = 99_999_999.99  # what the stored forecasts can hold
 
 
 def least_squares(x: np.ndarray, y: np.ndarray, future_x: np.ndarray) -> np.ndarray:
@@ -38,46 +41,51 @@ def least_squares(x: np.ndarray, y: np.ndarray, future_x: np.ndarray) -> np.ndar
     return a + b * future_x
 
 
-def _runner(model: Callable, model_name: str, days: int, as_of: str):
-    import datetime as dt
+def fit(model: Callable, x: np.ndarray, y: np.ndarray, future: np.ndarray) -> dict | None:
+    """The model's predictions with their band and accuracy; None where it fails."""
+    if len(np.unique(x)) < 2:
+        return None
+    try:
+        # Copies, as a model may change the arrays it is given.
+        raw = np.asarray(model(x.copy(), y.copy(), future.copy()), dtype="float64")
+        fitted = np.asarray(model(x.copy(), y.copy(), x.copy()), dtype="float64")
+    except Exception:
+        return None
+    if raw.shape != future.shape or fitted.shape != y.shape or not (
+            np.all(np.isfinite(raw)) and np.all(np.isfinite(fitted))):
+        return None
+    p = np.maximum(0.0, r2_array(np.clip(raw, None, LARGEST))) + 0.0
+    mean = float(y.mean())
+    rmse = float(np.sqrt(np.mean((y - fitted) ** 2)))
+    volatility = rmse / mean if mean > 0 else 1.0
+    delta = np.maximum(1.0, r2_array(np.clip(p * (0.18 + volatility * 0.05), None, LARGEST)))
+    upper = r2_array(p + delta)
+    if upper.max() >= LARGEST:
+        return None
+    return {"predicted_demand": p, "confidence_lower": np.maximum(0.0, r2_array(p - delta)) + 0.0,
+            "confidence_upper": upper,
+            "model_accuracy": float(min(96.0, max(55.0, r2_array(95.0 - volatility * 12.0))))}
+
+
+def _history(pdf: pd.DataFrame, as_of: dt.date) -> tuple[np.ndarray, np.ndarray]:
+    """Day offsets from ``as_of`` and totals, in order of the days."""
+    pdf = pdf[pdf["quantity"] >= 0].sort_values("sale_date")
+    return (np.array([(d - as_of).days for d in pdf["sale_date"]], dtype="float64"),
+            pdf["quantity"].to_numpy(dtype="float64"))
 
-    import pandas as pd
 
+def _runner(model: Callable, model_name: str, days: int, as_of: str):
     origin = dt.date.fromisoformat(str(as_of)[:10])
+    columns = [c.split()[0] for c in MODEL_SCHEMA.split(", ")]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame(columns=["product_id", "forecast_date", "predicted_demand",
-                                      "confidence_lower", "confidence_upper", "model_accuracy",
-                                      "model_used"])
-        pdf = pdf[pdf["quantity"] >= 0].sort_values("sale_date")
-        if pdf["sale_date"].nunique() < 2:
-            return empty
-        x = np.array([(d - origin).days for d in pdf["sale_date"]], dtype="float64")
-        y = pdf["quantity"].to_numpy(dtype="float64")
-        future = np.arange(1, days + 1, dtype="float64")
-        try:
-            raw = np.asarray(model(x, y, future), dtype="float64")
-            fitted = np.asarray(model(x, y, x), dtype="float64")
-            if raw.shape != future.shape or fitted.shape != y.shape or not (
-                    np.all(np.isfinite(raw)) and np.all(np.isfinite(fitted))):
-                return empty
-        except Exception:
-            return empty
-        p = np.maximum(0.0, r2_array(raw)) + 0.0
-        mean = float(y.mean()) if len(y) else 0.0
-        rmse = float(np.sqrt(np.mean((y - fitted) ** 2))) if len(y) else 0.0
-        volatility = rmse / mean if mean > 0 else 1.0
-        delta = np.maximum(1.0, r2_array(p * (0.18 + volatility * 0.05)))
-        accuracy = float(min(96.0, max(55.0, r2_array(95.0 - volatility * 12.0))))
+        found = fit(model, *_history(pdf, origin), np.arange(1, days + 1, dtype="float64"))
+        if found is None:
+            return pd.DataFrame(columns=columns)
         return pd.DataFrame({
             "product_id": int(pdf["product_id"].iloc[0]),
-            "forecast_date": [origin + dt.timedelta(days=int(d)) for d in future],
-            "predicted_demand": p,
-            "confidence_lower": np.maximum(0.0, r2_array(p - delta)) + 0.0,
-            "confidence_upper": r2_array(p + delta),
-            "model_accuracy": accuracy,
-            "model_used": model_name,
-        })
+            "forecast_date": [origin + dt.timedelta(days=d) for d in range(1, days + 1)],
+            **found, "model_used": model_name})[columns]
 
     return run
 
@@ -102,5 +110,60 @@ def model_forecast(products: DataFrame, sales_data: DataFrame, days: int = 30,
     return fitted.unionByName(fallback.select(*fitted.columns))
 
 
+def total_predictions(rows: DataFrame, name: str) -> DataFrame:
+    """Per product, the sum of its daily predictions, exact to the cent."""
+    return rows.groupBy("product_id").agg(
+        F.sum(F.col("predicted_demand").cast("decimal(20,2)")).cast("double").alias(name))
+
+
+def backtest_model(products: DataFrame, sales_data: DataFrame, model: Callable,
+                   first_cutoff="2025-07-01", cutoffs: int = 26, days: int = 7) -> DataFrame:
+    """(product_id, cutoff, model_predicted): what the model predicts for the ``days``
+    from each weekly cutoff on, knowing only sales before it. All cutoffs of a product
+    are fitted in one pass over its daily totals; those where the model fails have no row."""
+    start = dt.date.fromisoformat(str(first_cutoff)[:10])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y = _history(pdf, start - dt.timedelta(days=1))
+        rows = []
+        for week in range(cutoffs):
+            known = x <= 7 * week
+            found = fit(model, x[known] - 7 * week, y[known], np.arange(1, days + 1, dtype="float64"))
+            if found is not None:
+                rows.append((int(pdf["product_id"].iloc[0]), start + dt.timedelta(days=7 * week),
+                             float(found["predicted_demand"].sum())))
+        return pd.DataFrame(rows, columns=["product_id", "cutoff", "model_predicted"])
+
+    active = products.where(F.col("is_active")).select("product_id")
+    return (daily_demand(sales_data).join(active, "product_id", "left_semi")
+            .select("product_id", "sale_date", "quantity").groupBy("product_id")
+            .applyInPandas(run, "product_id long, cutoff date, model_predicted double"))
+
+
+def choose_model(products: DataFrame, sales_data: DataFrame, days: int = 30, as_of="2026-01-01",
+                 model: Callable = least_squares, model_name: str = "least_squares") -> DataFrame:
+    """Per active product, the mean back-test errors of the statistical forecast and of
+    the model, the one with the smaller error, and its total for the next ``days``.
+
+    Where the model fails at a cutoff, the statistical prediction counts for it there,
+    as it does in a forecast. On equal errors the statistical forecast is chosen.
+    """
+    weeks = fc.backtest_cutoffs(products, sales_data).join(
+        backtest_model(products, sales_data, model), ["product_id", "cutoff"], "left")
+    errors = weeks.groupBy("product_id").agg(
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("_s"),
+        F.avg(F.abs(F.coalesce("model_predicted", "predicted") - F.col("actual"))).alias("_m"))
+    errors = errors.select("product_id", r2(F.col("_s")).alias("statistical_error"),
+                           r2(F.col("_m")).alias(f"{model_name}_error"))
+    statistical = fc.demand_forecast(fc.demand_stats(products, sales_data), days, as_of)
+    modelled = model_forecast(products, sales_data, days, as_of, model, model_name)
+    wins = F.col(f"{model_name}_error") < F.col("statistical_error")
+    return (errors.join(total_predictions(statistical, "_by_statistics"), "product_id")
+            .join(total_predictions(modelled, "_by_model"), "product_id")
+            .select(*errors.columns,
+                    F.when(wins, model_name).otherwise("statistical").alias("best_model"),
+                    F.when(wins, F.col("_by_model")).otherwise(F.col("_by_statistics"))
+                    .alias("total_predicted_demand")))
+
 
 ship_by_value(__name__)

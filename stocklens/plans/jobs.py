@@ -18,7 +18,8 @@ from stocklens.operators import forecast as fc
 from stocklens.operators import ledger as led
 from stocklens.operators import sales as sal
 from stocklens.operators.common import materialize
-
+from stocklens.operators.models import choose_model, least_squares
+from stocklens.operators.models import model_forecast as run_model
 from stocklens.session import path_exists, run_folder
 from stocklens.sources.sinks import (append_rows, declared, export_report, write_stored,
                                      write_table)
@@ -153,8 +154,9 @@ def run_forecast(spark: SparkSession, root: str, out_dir: str, days: int = 30,
 
     With ``model`` (see :mod:`stocklens.operators.models`) the daily rows
     come from it where it succeeds and from the statistical forecast
-    elsewhere; ``model_used`` says which. Risk and alerts follow the
-    statistical summary either way.
+    elsewhere; ``model_used`` says which. Risk and alerts follow the same
+    predictions as the stored forecasts. The summary and the alert changes are
+    written too, as the run's report.
     """
     products, sales, forecasts, alerts = read_tables(spark, root, "products", "sales_data",
                                                      "forecasts", "alerts")
@@ -166,13 +168,17 @@ def run_forecast(spark: SparkSession, root: str, out_dir: str, days: int = 30,
     if model is None:
         rows = materialize(fc.demand_forecast(stats, days, as_of)
                            .withColumn("model_used", F.lit("statistical")))
+        summary = fc.summary_from_stats(stats, chosen, days, as_of).withColumn(
+            "model_used", F.lit("statistical"))
     else:
-        from stocklens.operators.models import model_forecast as run_model
-
         rows = materialize(run_model(chosen, sales, days, as_of, model, model_name))
-    summary = fc.summary_from_stats(stats, chosen, days, as_of)
-    changes = al.reconcile_stockout_alerts(alerts, summary, days)
+        summary = fc.summary_from_rows(rows, stats, chosen, days, as_of)
+    summary_path = write_table(summary, f"{out_dir}/forecast_summary")
+    summary = spark.read.parquet(summary_path)
+    changes = materialize(al.reconcile_stockout_alerts(alerts, summary, days))
     paths = {
+        "summary": summary_path,
+        "alert_changes": write_table(changes, f"{out_dir}/alert_changes"),
         "forecasts": write_stored(fc.replace_forecasts(forecasts, rows, chosen, as_of),
                                   out_dir, "forecasts"),
         "alerts": write_stored(al.apply_stockout_changes(alerts, changes, f"{as_of} 00:00:00"),
@@ -194,9 +200,23 @@ def replace_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_forecast(spark: SparkSession, root: str) -> DataFrame:
-    from stocklens.operators.models import model_forecast as run_model
-
     products, sales = read_tables(spark, root, "products", "sales_data")
     return run_model(products, sales, 30, "2026-01-01")
 
 
+def run_model_forecast(spark: SparkSession, root: str, out_dir: str | None = None, days: int = 30,
+                       as_of="2026-01-01", product_ids: list[int] | None = None,
+                       model=least_squares, model_name: str = "least_squares") -> DataFrame:
+    """Forecast job with a supplied model; one row per chosen product says which model
+    its stored forecast, risk and alert come from, and what became of the alert."""
+    _, paths = run_forecast(spark, root, out_dir or run_folder(spark, "model_forecast"), days, as_of,
+                            product_ids, model, model_name)
+    changes = spark.read.parquet(paths["alert_changes"]).select(
+        "product_id", F.col("action").alias("alert_action"))
+    return spark.read.parquet(paths["summary"]).join(changes, "product_id", "left").select(
+        "product_id", "model_used", "total_predicted_demand", "risk_average_daily_demand",
+        "estimated_days_to_stockout", "projected_stockout_date", "at_risk", "alert_action")
+
+
+def choose_forecast_model(spark: SparkSession, root: str) -> DataFrame:
+    return choose_model(*read_tables(spark, root, "products", "sales_data"))
