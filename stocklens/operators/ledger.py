@@ -132,21 +132,27 @@ def seq_buckets(df: DataFrame, order_col: str, target: int = TARGET_BUCKETS,
     return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
 
 
-def running_sum(df: DataFrame, key: str, order_col: str, value_col: str, out_col: str,
-                bucket: Column) -> DataFrame:
-    """Inclusive running sum of ``value_col`` per ``key`` in ``order_col``
-    order, computed in two levels so that one key never lands whole in a
-    task: bucket totals, a prefix over buckets, then sums within buckets."""
+def running_sums(df: DataFrame, keys: list[str], order_col: str, sums: dict[str, str],
+                 bucket: Column) -> DataFrame:
+    """Add inclusive running sums (new column: summed column) per ``keys`` in ``order_col``
+    order, computed in two levels so that one key never lands whole in a task: bucket
+    totals, a prefix over buckets, then sums within buckets."""
     b = df.withColumn("_b", bucket)
-    totals = b.groupBy(key, "_b").agg(F.sum(value_col).alias("_bt"))
-    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_b",
-                            F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"))
-    within = (Window.partitionBy(key, "_b").orderBy(order_col)
+    totals = b.groupBy(*keys, "_b").agg(*[F.sum(c).alias(f"_{name}") for name, c in sums.items()])
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_b", *[
+        F.coalesce(F.sum(f"_{name}").over(before), F.lit(0)).alias(f"_{name}") for name in sums])
+    within = (Window.partitionBy(*keys, "_b").orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (b.join(offsets, [key, "_b"])
-            .withColumn(out_col, (F.col("_off") + F.sum(value_col).over(within)).cast("long"))
-            .drop("_off"))
+    return b.join(offsets, [*keys, "_b"]).select(*df.columns, *[
+        (F.col(f"_{name}") + F.sum(c).over(within)).cast("long").alias(name)
+        for name, c in sums.items()])
+
+
+def running_sum(df: DataFrame, key: str, order_col: str, value_col: str, out_col: str,
+                bucket: Column) -> DataFrame:
+    """Inclusive running sum of one column per ``key``, as in :func:`running_sums`."""
+    return running_sums(df, [key], order_col, {out_col: value_col}, bucket)
 
 
 def running_balance(tx: DataFrame) -> DataFrame:

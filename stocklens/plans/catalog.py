@@ -9,7 +9,7 @@ from stocklens.operators import products as prd
 from stocklens.operators import quality as qa
 from stocklens.operators import users as usr
 from stocklens.operators.common import materialize
-from stocklens.schemas import ALL_TABLES, STORED_TABLES
+from stocklens.schemas import REQUEST_TABLES, STORED_TABLES
 from stocklens.session import path_exists, run_folder
 from stocklens.sources.sinks import write_stored, write_table
 from stocklens.sources.tables import read_table, read_tables, table_path
@@ -160,7 +160,7 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return qa.table_row_counts({n: read_table(spark, root, n) for n in ALL_TABLES})
+    return qa.table_row_counts({n: read_table(spark, root, n) for n in [*STORED_TABLES, *REQUEST_TABLES]})
 
 
 def load_inventory_tables(spark: SparkSession, root: str) -> DataFrame:

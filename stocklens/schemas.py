@@ -92,7 +92,12 @@ REQUEST_TABLES = {
     "user_requests": USER_REQUESTS,
 }
 
-ALL_TABLES = {**STORED_TABLES, **REQUEST_TABLES}
+# Kept by the purchasing side; the jobs here only read it.
+LEAD_TIMES = _struct(
+    ("product_id", L, False), ("supplier_name", S, True), ("lead_time_days", I, True),
+    ("updated_at", TS, True))
+
+ALL_TABLES = {**STORED_TABLES, **REQUEST_TABLES, "lead_times": LEAD_TIMES}
 
 # Allowed enum values of the table definitions.
 ROLES = ("admin", "manager", "staff")
