@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stocklens.operators import products as prd
 from stocklens.operators import quality as qa
 from stocklens.operators import users as usr
+from stocklens.operators.audit import applied_changes
 from stocklens.operators.common import materialize
 from stocklens.schemas import REQUEST_TABLES, STORED_TABLES
 from stocklens.session import path_exists, run_folder
@@ -62,10 +63,7 @@ def run_apply_product_requests(spark: SparkSession, root: str,
     next products table and the refused requests with their outcome."""
     requests, products, categories = read_tables(spark, root, "product_requests", "products",
                                                  "categories")
-    judged = (requests, products, categories)
-    created = materialize(prd.insert_products(*judged, rivals=prd.patched_sku_claims(*judged)))
-    patched = materialize(prd.patch_products(*judged, rivals=prd.created_sku_claims(*judged)))
-    retired = materialize(prd.deactivate_products(requests, products))
+    created, patched, retired = prd.decide_requests(requests, products, categories)
     nxt = prd.apply_deactivations(prd.apply_patches(products, patched), retired)
     nxt = nxt.unionByName(prd.new_product_rows(created, products).select(*prd.PRODUCT_COLUMNS))
     outcomes = (created.select("seq", F.lit("create").alias("action"),
@@ -83,6 +81,14 @@ def run_apply_product_requests(spark: SparkSession, root: str,
     return outcomes, paths
 
 
+def audit_trail(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the audit log of all product, user and alert requests under ``out_dir`` (a
+    fresh folder by default): who changed which field of what, from which value to which."""
+    log = applied_changes(*read_tables(spark, root, "product_requests", "user_requests",
+                                       "alert_requests", "products", "users", "alerts", "categories"))
+    return spark.read.parquet(write_table(log, f"{out_dir or run_folder(spark, 'audit')}/audit_log"))
+
+
 def unique_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return prd.unique_key_conflicts(*read_tables(spark, root, "product_requests", "products",
                                                  "user_requests", "users"))

@@ -8,11 +8,14 @@ import re
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from stocklens.operators import forecast as fc
 from stocklens.operators import ledger as led
-from stocklens.operators.models import model_forecast
+from stocklens.operators.models import backtest_model, least_squares, model_forecast
+from stocklens.plans import jobs
+from stocklens.sources.tables import read_table, read_tables
 from tests.plain_ledger import WS, parse_int
 
 AS_OF = dt.date(2026, 1, 1)
@@ -147,3 +150,63 @@ def test_forecast_job_with_a_model(spark, small_root, scratch_dir):
                                product_ids=[7], model=least_squares, model_name="least_squares")
     assert {r.model_used for r in rows.collect()} == {"least_squares"}
     assert spark.read.parquet(paths["forecasts"]).where("product_id = 7").count() >= 7
+
+
+def test_supplied_model_decides_risk_and_alerts(spark, small_root, scratch_dir):
+    def line_but_for_some(x, y, future):
+        """A model that fails in different ways for some products, by their number of days."""
+        if len(y) % 5 == 0:
+            raise RuntimeError("made-up failure")
+        if len(y) % 5 == 1:
+            return np.full(len(future), 1e300)
+        y -= y.min()  # changes its input
+        slope, at = np.polyfit(x, y, 1)
+        return at + slope * future
+
+    got = {r.product_id: r for r in jobs.run_model_forecast(
+        spark, small_root, scratch_dir, model=line_but_for_some, model_name="line").collect()}
+    products, sales, stored, alerts = read_tables(spark, small_root, "products", "sales_data",
+                                                  "forecasts", "alerts")
+    plain = {r.product_id: r for r in fc.forecast_summary(products, sales).collect()}
+    assert set(got) == set(plain) and {r.model_used for r in got.values()} == {"line", "statistical"}
+    open_alerts = {r.product_id for r in alerts.where(
+        "alert_type = 'predicted_stockout' and not is_resolved").collect()}
+    forecasts = read_table(spark, scratch_dir, "forecasts")
+    new = {r.product_id: r for r in forecasts.where("forecast_date >= '2026-01-01'").groupBy(
+        "product_id").agg(F.count("*").alias("n"), F.sum("predicted_demand").alias("total")).collect()}
+    stock = {p.product_id: p.current_stock or 0 for p in products.collect()}
+    for pid, r in got.items():
+        assert new[pid].n == 30 and float(new[pid].total) == pytest.approx(r.total_predicted_demand)
+        if r.model_used == "statistical":
+            assert all(r[c] == plain[pid][c] for c in (
+                "total_predicted_demand", "at_risk", "estimated_days_to_stockout",
+                "projected_stockout_date", "risk_average_daily_demand"))
+        else:
+            rate = r.total_predicted_demand / 30
+            days = stock[pid] / rate if rate else None
+            assert r.at_risk == (rate >= 0.245 and days is not None and days <= 30.004)
+        assert r.alert_action == (("refresh" if pid in open_alerts else "insert") if r.at_risk
+                                  else "resolve" if pid in open_alerts else None)
+    kept = stored.where("forecast_date < '2026-01-01'").count()
+    assert forecasts.where("forecast_date < '2026-01-01'").count() == kept
+
+
+def test_better_model_of_each_product_is_chosen(spark, small_root):
+    got = {r.product_id: r for r in jobs.choose_forecast_model(spark, small_root).collect()}
+    products, sales = read_tables(spark, small_root, "products", "sales_data")
+    tested = {r.product_id: r.mean_abs_error for r in fc.forecast_backtest(products, sales).collect()}
+    assert set(got) == set(tested)
+    for week in (0, 25):  # the first and last cutoff by a forecast from the sales before it
+        cutoff = dt.date(2025, 7, 1) + dt.timedelta(days=7 * week)
+        known = model_forecast(products, sales.where(F.col("sale_date") < F.lit(cutoff)), 7,
+                               (cutoff - dt.timedelta(days=1)).isoformat())
+        known = {r.product_id: r for r in known.groupBy("product_id").agg(
+            F.sum("predicted_demand").alias("p"), F.first("model_used").alias("m")).collect()}
+        found = {r.product_id: r.model_predicted for r in backtest_model(
+            products, sales, least_squares).where(F.col("cutoff") == F.lit(cutoff)).collect()}
+        assert {pid for pid, r in known.items() if r.m == "least_squares"} == set(found)
+        assert all(found[pid] == pytest.approx(known[pid].p) for pid in found)
+    for pid, r in got.items():
+        assert r.statistical_error == pytest.approx(tested[pid], abs=0.0051)
+        assert r.best_model == ("least_squares" if r.least_squares_error < r.statistical_error
+                                else "statistical")

@@ -67,3 +67,10 @@ def test_sales_reports(tables):
                "transaction_id", "sku", "created_by_name") == {1: ("A", "Ann"), 2: ("A", None)}
     assert _by(rep.transaction_report(tx, products, users), "transaction_id", "product_name",
                "created_by_name") == {4: ("Nut", None)}
+
+
+def test_low_stock_items_count_the_units_missing(tables):
+    products, categories, _, _ = tables
+    got = sorted(cat.low_stock_items(products, categories).collect())
+    assert [(r.sku, r.category_name, r.shortage_quantity) for r in got] == [
+        ("A", "Parts", 5), ("B", "Parts", 0)]
