@@ -13,8 +13,10 @@ is listed. Those left in a prefix are left out of the search. All prefixes excee
 shortest safe length by the same rule. The matches that this allows to ask for, less
 the document's frequent n-grams in the prefix, are asked of a pair before its whole sets
 are compared. Documents for which none are left to ask for (large families of near
-copies) use their whole sets against the rest. Among themselves they are compared with one member per n-gram first and
-then with those members that are still apart.
+copies) use their whole sets against the rest. Among themselves they are described by
+how they differ from what most of their family holds. Two sets with few differences link
+whatever these are; others must have some of their differences in common, and
+are found by those.
 
 Null and empty texts have no n-grams and join nothing. A text of fewer words
 than an n-gram is one n-gram. Where documents are grouped, rows of equal ids count as
@@ -26,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.llm.common import stored, text_or_empty
@@ -209,7 +211,7 @@ def _grouped_sets(docs: DataFrame, size: int, percent: int, frequent: int,
     # The best match of each document first: it joins most groups already.
     first = pairs.groupBy("b").agg(F.max_by("a", "shared").alias("a")).select("a", "b")
     rest = pairs.select("a", "b")
-    crowd = None
+    differences = None
     if not dense.isEmpty():
         family = sets.join(dense.select("doc"), "doc", "left_semi")
         busy = counts.where(F.col("count") >= frequent)
@@ -225,8 +227,11 @@ def _grouped_sets(docs: DataFrame, size: int, percent: int, frequent: int,
         more = whole_sets(docs, mixed.select(F.col("b").alias("doc")).distinct().join(
             named, "doc"), size)
         sets = stored(sets.union(more).distinct(), "whole-sets")
-        first = first.union(star).union(mixed)
+        first = first.union(mixed)
+        differences = stored(_families(family, star, listed), "family-differences")
     links = linked(first, sets, percent)
+    if differences is not None:
+        links = links.union(_near_middle(differences, percent))
     links = stored(links.union(_shared_ids(alike, groups)) if by_id else links, "links")
     roots = stored(components(links), "roots")
 
@@ -238,8 +243,8 @@ def _grouped_sets(docs: DataFrame, size: int, percent: int, frequent: int,
         return found.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
     left = apart(rest)
-    if crowd is not None:
-        left = left.union(_still_apart(crowd, roots, percent))
+    if differences is not None:
+        left = left.union(_still_apart(differences, roots, percent))
     links = links.union(linked(left, sets, percent))
     roots = components(links)
     return rows, stored(groups.select(*KEYS, "doc", "doc_id").join(
@@ -287,15 +292,69 @@ def _shared_ids(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return sets.join(least, "doc_id").select("a", F.col("doc").alias("b")).distinct()
 
 
-def _still_apart(crowd: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a frequent n-gram's documents from different groups. The
-    largest group of each n-gram is only met by the others, not by itself."""
-    placed = crowd.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-        "root", F.coalesce("root", "doc"))
-    largest = (placed.groupBy("gram", "root").count().groupBy("gram")
-               .agg(F.max_by("root", F.struct("count", "root")).alias("largest")))
-    few = placed.join(largest, "gram").where("root <> largest")
-    all_ = placed.select(F.col("doc").alias("b"), "gram", F.col("n").alias("n2"),
-                         F.col("root").alias("root2"))
-    return (few.join(all_, "gram").where(_near_sizes(percent) & (F.col("root") != F.col("root2")))
-            .select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct())
+def _families(family: DataFrame, star: DataFrame, listed: np.ndarray) -> DataFrame:
+    """(root, doc, n, size, gram): how each set differs from what most sets of its family
+    hold. ``size`` counts the differences; a set without any has one row without ``gram``.
+
+    What most sets hold has at most twice the n-grams of a mean set, so it is passed
+    to each set as a whole.
+    """
+    placed = stored(components(star).withColumnRenamed("node", "doc"), "families")
+    held = _grams(family, listed).join(placed, "doc").groupBy("root", "gram").agg(
+        F.count("*").alias("held"))
+    most = held.join(placed.groupBy("root").agg(F.count("*").alias("docs")), "root").where(
+        "2 * held > docs").groupBy("root").agg(F.collect_list("gram").alias("most"))
+
+    def run(batches):
+        for batch in batches:
+            found = []
+            for hashes, most in zip(batch["hashes"], batch["most"]):
+                known = np.zeros(0, "i8") if most is None else np.asarray(most, "i8")
+                found.append(np.setxor1d(np.frombuffer(hashes, "i8"), known, assume_unique=True))
+            yield batch[["root", "doc"]].assign(n=[len(h) // 8 for h in batch["hashes"]],
+                                                size=[len(d) for d in found], gram=found)
+
+    return family.join(placed, "doc").join(most, "root", "left").select(
+        "root", "doc", "hashes", "most").mapInPandas(
+        run, "root long, doc long, n long, size long, gram array<long>").select(
+        "root", "doc", "n", "size", F.explode_outer("gram").alias("gram"))
+
+
+def _spread(percent: int):
+    """Two sets link exactly if the sum of this over both is at most 2 * (100 + percent)
+    times the number of differences that they have in common."""
+    return (100 + percent) * F.col("size") - (100 - percent) * F.col("n")
+
+
+def _near_middle(differences: DataFrame, percent: int) -> DataFrame:
+    """Links that follow from the numbers of differences alone. Whoever has such a link
+    has one with the set of its family that differs least."""
+    sets = differences.select("root", "doc", _spread(percent).alias("spread")).distinct()
+    middle = sets.groupBy("root").agg(F.min(F.struct("spread", "doc")).alias("m"))
+    return sets.join(middle, "root").where("doc <> m.doc and spread + m.spread <= 0").select(
+        F.least("doc", "m.doc").alias("a"), F.greatest("doc", "m.doc").alias("b"))
+
+
+def _still_apart(differences: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a family from different groups that can have enough differences in common.
+
+    Each set's differences are ordered from rare to frequent. The first one that a pair
+    has in common leaves at most the rest of either list to be common too.
+    """
+    often = differences.where("gram is not null").groupBy("root", "gram").agg(
+        F.count("*").alias("held"))
+    rare_first = Window.partitionBy("doc").orderBy("held", "gram")
+    lists = differences.join(often, ["root", "gram"]).select(
+        "root", "gram", "doc", "held", _spread(percent).alias("spread"),
+        (F.col("size") - F.row_number().over(rare_first) + 1).alias("rest")).where("held > 1")
+    group = roots.select(F.col("node").alias("doc"), F.col("root").alias("group"))
+    lists = stored(lists.join(group, "doc", "left").select(
+        "root", "gram", "doc", "spread", "rest", F.coalesce("group", "doc").alias("group")),
+        "differences")
+    other = lists.select("root", "gram", *[F.col(c).alias(f"{c}2") for c in (
+        "doc", "spread", "rest", "group")])
+    needed = F.col("spread") + F.col("spread2")
+    return lists.join(other, ["root", "gram"]).where(
+        (F.col("doc") < F.col("doc2")) & (F.col("group") != F.col("group2")) & (needed > 0)
+        & (2 * (100 + percent) * F.least("rest", "rest2") >= needed)).select(
+        F.col("doc").alias("a"), F.col("doc2").alias("b")).distinct()
