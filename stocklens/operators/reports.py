@@ -74,12 +74,15 @@ def transaction_report_page(tx: DataFrame, products: DataFrame, users: DataFrame
         page_no = 1
     skip = (page_no - 1) * size
     order = [F.desc("transaction_date"), F.desc("transaction_id")]
-    rows = (with_names(tx, products, users)
-            .select("transaction_id", "product_id", "transaction_type", "quantity",
-                    "total_amount", "transaction_date", "created_by_name")
+    # Only the page's own rows get names; the others need to have a product.
+    rows = (tx.join(products.select("product_id"), "product_id", "left_semi")
             .orderBy(*order).offset(skip).limit(size))
     position = F.row_number().over(Window.orderBy(*order)) + F.lit(skip)
-    return rows.select(position.cast("bigint").alias("row_number"), "*")
+    names = small(users.select(F.col("user_id").alias("created_by"),
+                               F.col("full_name").alias("created_by_name")))
+    return rows.withColumn("row_number", position.cast("bigint")).join(names, "created_by", "left").select(
+        "row_number", "transaction_id", "product_id", "transaction_type", "quantity",
+        "total_amount", "transaction_date", "created_by_name")
 
 
 def page_info(tx: DataFrame, limit=50) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.operators.catalog import active_products
-from stocklens.operators.common import day_range, ship_by_value, small, ts_lit
+from stocklens.operators.common import day_range, materialize, ship_by_value, small, ts_lit
 
 _PERIODS = {
     "daily": lambda ts: F.to_date(ts),
@@ -196,8 +196,9 @@ def approx_top_selling_products(tx: DataFrame, capacity: int = 400,
                                     F.col("quantity").cast("long"))
     summary = rows.mapInPandas(_heavy_hitter_summary(capacity),
                                "product_id long, count long, total long")
-    merged = summary.groupBy("product_id").agg(F.sum("count").alias("est"),
-                                               F.sum("total").alias("total"))
+    # Written once, as both the products and the total are read from it.
+    merged = materialize(summary.groupBy("product_id").agg(F.sum("count").alias("est"),
+                                                           F.sum("total").alias("total")))
     total = merged.where(F.col("product_id") == -1).agg(F.sum("total")).scalar()
     joined = merged.where(F.col("product_id") != -1).withColumn("q_total", total)
     return (joined.where((F.col("q_total") > 0)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from stocklens.operators import demand_model as dm
 from stocklens.operators import forecast as fc
+from stocklens.session import run_folder
 from stocklens.sources.tables import read_tables
 
 AS_OF_DATE = "2026-01-01"
@@ -73,3 +76,22 @@ def reorder_plan(spark: SparkSession, root: str) -> DataFrame:
 
     products, sales = read_tables(spark, root, "products", "sales_data")
     return plan(products, sales, HORIZON, AS_OF_DATE)
+
+
+def catalogue_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    """A model learned from all products before the last quarter of 2025, tested on that
+    quarter."""
+    return run_catalogue_demand_model(spark, root, run_folder(spark, "demand-model"))
+
+
+def run_catalogue_demand_model(spark: SparkSession, root: str, model_dir: str,
+                               cutoff="2025-10-03", days: int = 90) -> DataFrame:
+    """Learn the model from sales before ``cutoff``, save it in ``model_dir``, and set what the
+    saved model predicts for the following days beside the units sold.
+
+    ``demand_model.predict`` takes the model that ``PipelineModel.load(model_dir)`` reads.
+    """
+    products, sales = read_tables(spark, root, "products", "sales_data")
+    dm.learn(products, sales, cutoff, days).write().overwrite().save(model_dir)
+    predicted = dm.predict(PipelineModel.load(model_dir), products, sales, cutoff, days)
+    return dm.with_actual_units(predicted, sales, cutoff, days)

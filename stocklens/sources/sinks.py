@@ -35,8 +35,12 @@ def declared(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_stored(df: DataFrame, out_dir: str, name: str) -> str:
-    """Write the next version of a stored table into the folder ``out_dir``."""
-    return write_table(declared(df, name), table_path(out_dir, name))
+    """Write the next version of a stored table into the folder ``out_dir``. Rows that an
+    earlier run had listed there no longer belong to the table."""
+    path = write_table(declared(df, name), table_path(out_dir, name))
+    if path_exists(df.sparkSession, f"{out_dir.rstrip('/')}/{name}.parts"):
+        _list_parts(df.sparkSession, out_dir, name, [path])
+    return path
 
 
 def _list_parts(spark: SparkSession, out_dir: str, name: str, parts: list[str]) -> None:
