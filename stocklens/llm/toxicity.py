@@ -1,12 +1,12 @@
 """Toxicity from a weighted finite-state grammar over clauses.
 
-Words are read as classes: insult, threat, target, negation, reported
-speech, other. One transducer marks what has been said so far in a clause
-(someone is addressed, the speech is reported, a negation is open); a second
-one turns an insult or a threat into an event by those marks. Their
-composition reads each clause once. So "you idiot" counts as a
-directed insult, "not an idiot" as a negated one, and a word alone is not
-scored without its clause.
+Words are read as classes: insult, threat, target, negation, reported speech, other.
+One small transducer for each pattern marks the words that its pattern reaches: who is
+addressed, what a threat is aimed at, what is negated, what is only reported. Those of one
+direction are composed into one transducer; one reads the clause forwards, one backwards,
+as "idiot, you are" and "I will kill you" name their target last. An insult or a threat then
+counts by the marks it got from both sides. So "they beat the record" threatens nobody,
+"not an idiot" is a negated insult, and a word alone is not scored without its clause.
 
 Insulting word stems beyond the short seed list, and the weights of the events,
 are learned from a bounded sample of labelled documents (``SAMPLE`` rows, those of
@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,57 +39,65 @@ INSULTS = """idiot moron stupid dumb loser scum trash clown pathetic worthless d
 imbecile vermin idiota imbécile stupide idioten dumm abschaum estúpido basura""".split()
 THREATS = """kill hurt destroy beat burn shoot stab töten schlagen verletzen tuer frapper
 brûler matar golpear quemar""".split()
-TARGETS = """you your youre they them he she du dich ihr euch sie vous tu toi ils elles
-usted ustedes vosotros ellos""".split()
-NEGATIONS = "not never no isnt arent nicht kein keine nie pas jamais aucun ninguno nunca".split()
+# Targets by the part they can play: who acts, who suffers, or either.
+ACTORS = "they he she du ihr tu ils elles ellos".split()
+TARGETS = "you your youre them him her sie vous toi usted ustedes vosotros".split()
+OBJECTS = "dich euch te".split()
+NEGATIONS = "not never no isnt arent kein keine aucun ninguno nunca".split()
+LATE_NEGATIONS = "nicht nie pas jamais".split()  # also stand after what they negate
 REPORTS = """said says called calls quoted wrote sagte nannte schrieb dit appelé écrit dijo
 llamó escribió""".split()
 
 WORD = re.compile(r"[^\W_]+|[.!?;\n]")
 ENDS = frozenset(".!?;\n")
 
-# Marks that a word leaves on the rest of its clause.
-MARKS = {"target": "directed", "negation": "negated", "report": "reported"}
 # Events by the strongest mark, in this order, and their weights before learning.
 EVENTS = ("insult", "directed insult", "negated insult", "reported insult",
           "threat", "directed threat", "negated threat", "reported threat")
-START = np.array([-3.0, 4.0, 5.0, 3.0, 3.0, 0.5, 4.0, 0.2, 0.2, 0.5])
+# The first is for texts without events, the last for those with any.
+START = np.array([-3.0, 4.0, 5.0, 1.0, 1.0, 0.2, 5.0, 0.2, 0.5, -2.5])
+# How firmly learning holds each weight. The last hardly moves, so that events
+# too rare to be learned keep their meaning.
+PULL = np.array([0.3] * 9 + [300.0])
 
 
-def context_transducer() -> dict:
-    """(marks, class) -> (marks, (class, marks)): annotates each word."""
-    states = [frozenset(x) for x in ((), ("directed",), ("negated",), ("reported",),
-                                     ("directed", "negated"), ("directed", "reported"),
-                                     ("negated", "reported"),
-                                     ("directed", "negated", "reported"))]
-    step = {}
-    for s in states:
-        for word in ("insult", "threat", *MARKS):
-            after = s | {MARKS[word]} if word in MARKS else s
-            step[s, word] = (after, (word, s))
-    return step
+CLASSES = ("insult", "threat", "actor", "target", "object", "negation", "late negation", "report",
+           "other")
 
 
-def event_transducer() -> dict:
-    """(state, (class, marks)) -> (state, event): names insults and threats."""
+def pattern(words: tuple, mark: str, reach: int | None = None) -> dict:
+    """(state, class) -> (state, marks): marks the ``reach`` words after one of the classes
+    ``words``, or the rest of the clause."""
     step = {}
-    for (marks, word), (_, symbol) in context_transducer().items():
-        name = None
-        if word not in MARKS:
-            first = next((m for m in ("reported", "negated", "directed") if m in marks), None)
-            name = f"{first} {word}" if first else word
-        step["start", symbol] = ("start", name)
+    for left in range((reach or 1) + 1):
+        for read in CLASSES:
+            after = (reach or 1) if read in words else left if reach is None else max(0, left - 1)
+            step[left, read] = (after, frozenset([mark] if left else []))
     return step
 
 
 def compose(first: dict, second: dict) -> dict:
-    """The transducer that feeds the output of ``first`` to ``second``."""
-    out = {}
-    for (s, symbol), (s2, middle) in first.items():
-        for (t, read), (t2, result) in second.items():
-            if read == middle:
-                out[(s, t), symbol] = ((s2, t2), result)
-    return out
+    """The transducer that gives each word the marks of both."""
+    return {((s, t), read): ((s2, t2), marks | more)
+            for (s, read), (s2, marks) in first.items()
+            for (t, same), (t2, more) in second.items() if read == same}
+
+
+TARGET = ("actor", "target", "object")
+FORWARDS = (pattern(TARGET, "addressed"), pattern(("object",), "aimed", 3),
+            pattern(("negation", "late negation"), "negated", 3), pattern(("report",), "reported"))
+BACKWARDS = (pattern(TARGET, "addressed", 3), pattern(("target", "object"), "aimed", 3),
+             pattern(("late negation",), "negated", 3), pattern(("report",), "reported"))
+
+
+def event(strike: str, marks: frozenset) -> str:
+    """The name of an insult or a threat with the marks of its clause."""
+    if "reported" in marks:
+        return f"reported {strike}"
+    if "negated" in marks:
+        return f"negated {strike}"
+    directed = ("addressed" if strike == "insult" else "aimed") in marks
+    return f"directed {strike}" if directed else strike
 
 
 class Grammar:
@@ -96,10 +105,11 @@ class Grammar:
 
     def __init__(self, stems: list[str]):
         self.classes = {w: c for c, words in (
-            ("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS),
+            ("report", REPORTS), ("negation", NEGATIONS), ("late negation", LATE_NEGATIONS),
+            ("actor", ACTORS), ("target", TARGETS), ("object", OBJECTS),
             ("threat", THREATS), ("insult", INSULTS)) for w in words}
         self.stems = frozenset(stems)
-        self.step = compose(context_transducer(), event_transducer())
+        self.forwards, self.backwards = reduce(compose, FORWARDS), reduce(compose, BACKWARDS)
         self.known: dict[str, bool] = {}
 
     def strikes(self, word: str) -> bool:
@@ -119,26 +129,41 @@ class Grammar:
         words = WORD.findall(text.lower())
         if not any(map(self.strikes, set(words))):
             return counts
-        start = state = (frozenset(), "start")
-        for word in words:
-            if word in ENDS:
-                state = start
-                continue
-            kind = self.classes.get(word)
-            if kind is None and self.strikes(word):
-                kind = "insult"
-            if kind:
-                state, event = self.step[state, kind]
-                if event:
-                    counts[EVENTS.index(event)] += 1
+        clause: list[str] = []
+        for word in [*words, "."]:
+            if word not in ENDS:
+                clause.append(word)
+            elif clause:
+                if any(map(self.strikes, clause)):
+                    for name in self.clause_events(clause):
+                        counts[EVENTS.index(name)] += 1
+                clause = []
         return counts
 
+    def clause_events(self, clause: list[str]) -> Iterator[str]:
+        """The insults and threats of one clause."""
+        read = [self.classes.get(w) or ("insult" if self.strikes(w) else "other") for w in clause]
+        before = marks_of(self.forwards, read)
+        after = marks_of(self.backwards, read[::-1])[::-1]
+        for kind, left, right in zip(read, before, after):
+            if kind in ("insult", "threat"):
+                yield event(kind, left | right)
+
+
+def marks_of(step: dict, read: list[str]) -> list[frozenset]:
+    """The marks that a transducer gives to the words of a clause."""
+    state, out = (((0, 0), 0), 0), []
+    for kind in read:
+        state, marks = step[state, kind]
+        out.append(marks)
+    return out
+
 
 def features(counts: np.ndarray) -> np.ndarray:
-    """Constant, event counts on a log scale, and whether there is any event."""
+    """Whether there is no event, event counts on a log scale, whether there is any."""
     counts = np.atleast_2d(counts)
-    return np.hstack([np.ones((len(counts), 1)), np.log1p(counts) / math.log(2),
-                      (counts.sum(axis=1, keepdims=True) > 0)])
+    some = counts.sum(axis=1, keepdims=True) > 0
+    return np.hstack([~some, np.log1p(counts) / math.log(2), some])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
@@ -184,7 +209,7 @@ def learn_stems(sample: DataFrame) -> list[str]:
     return sorted(r.stem for r in found.collect())
 
 
-def learn_weights(sample: DataFrame, stems: list[str], pull: float = 0.3) -> np.ndarray:
+def learn_weights(sample: DataFrame, stems: list[str]) -> np.ndarray:
     """Logistic weights of the events, held near their starting values."""
     def count(batches):
         grammar = Grammar(stems)
@@ -202,8 +227,8 @@ def learn_weights(sample: DataFrame, stems: list[str], pull: float = 0.3) -> np.
     w = START.copy()
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (p - y)) + pull * (w - START)
-        bend = (x * (weight * p * (1 - p))[:, None]).T @ x + pull * np.eye(len(w))
+        slope = x.T @ (weight * (p - y)) + PULL * (w - START)
+        bend = (x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(PULL)
         move = np.linalg.solve(bend, slope)
         w = w - move * min(1.0, 2.0 / max(1e-9, np.abs(move).max()))
         if np.abs(move).max() < 1e-6:

@@ -97,6 +97,11 @@ def test_toxicity_marks_clauses(spark):
     assert event("That is not stupid.") == {"negated insult"}
     assert event("They said moron.") == {"reported insult"}
     assert event("You left. What trash.") == {"insult"}
+    assert event("Idiot, you are.") == event("An idiot, he.") == {"directed insult"}
+    assert event("'Moron', he said.") == {"reported insult"}
+    assert event("I will kill you.") == event("Ich werde dich töten.") == {"directed threat"}
+    assert event("They beat the record.") == event("You should burn the logs.") == {"threat"}
+    assert event("I would never hurt you.") == {"negated threat"}
     assert event("") == set()
 
 
