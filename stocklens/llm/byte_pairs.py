@@ -30,7 +30,7 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Without these a text falls apart before every blank and around every newline.
 UNEVEN = re.compile(r"\s\s|[^\S \n]|\x00")
-MOST_WORDS = 200_000  # bounds a worker's memory, not what is encoded
+MOST_WORDS = 400_000  # bounds a worker's memory, not what is encoded
 WORD_BITS = (1 << 64) - 1
 
 
@@ -94,6 +94,7 @@ class BytePairs:
         self.whole = PerfectHash(list(self.ranks), turns)
         self.slot_ranks = array("I", [self.ranks[k] for k in self.whole.keys])
         self.parts: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # used again, a part moves to ``parts``
         self.chunks: dict[str, bytes] = {}
 
     def merge(self, data: bytes) -> list[int]:
@@ -126,16 +127,19 @@ class BytePairs:
     def _part(self, part: str) -> bytes:
         found = self.parts.get(part)
         if found is None:
-            data = part.encode()
-            slot = self.whole.find(data)
-            ids = [self.slot_ranks[slot]] if slot >= 0 else self.merge(data)
-            found = self.parts[part] = array("I", ids).tobytes()
+            found = self.older.get(part)
+            if found is None:
+                data = part.encode()
+                slot = self.whole.find(data)
+                ids = [self.slot_ranks[slot]] if slot >= 0 else self.merge(data)
+                found = array("I", ids).tobytes()
+            self.parts[part] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of a whole text."""
         if len(self.parts) > MOST_WORDS:
-            self.parts.clear()
+            self.older, self.parts = self.parts, {}
         if UNEVEN.search(text):
             return b"".join(map(self._part, SPLIT.findall(text)))
         if len(self.chunks) > MOST_WORDS:
@@ -144,8 +148,9 @@ class BytePairs:
         try:
             return b"".join([self.chunks[c] for c in chunks])
         except KeyError:
-            for c in set(chunks) - self.chunks.keys():
-                self.chunks[c] = b"".join(map(self._part, SPLIT.findall(c)))
+            for c in set(chunks):  # a difference of sets would go through all known chunks
+                if c not in self.chunks:
+                    self.chunks[c] = b"".join(map(self._part, SPLIT.findall(c)))
             return b"".join([self.chunks[c] for c in chunks])
 
     def decode(self, ids: bytes) -> bytes:

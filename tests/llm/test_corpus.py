@@ -214,6 +214,31 @@ def test_byte_pairs_equal_tiktoken(texts):
         assert code.decode(ids) == text.encode()
 
 
+def test_byte_pairs_do_not_go_through_known_words_again():
+    """A text with one new word costs no pass over the words seen before."""
+    class Known(dict):
+        def __iter__(self):
+            raise AssertionError("went through all known words")
+
+        keys = __iter__
+
+    code = byte_pairs.BytePairs(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    code.chunks = Known()
+    first = code.encode("some words here")
+    assert code.decode(code.encode("some words there")) == b"some words there"
+    assert code.encode("some words here") == first
+
+
+def test_byte_pairs_keep_words_in_use(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "MOST_WORDS", 2)
+    code = byte_pairs.BytePairs(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    merged, merge = [], code.merge
+    code.merge = lambda data: merged.append(data) or merge(data)
+    for i in range(5):
+        code.encode(f"qzxqzx  {'wvk' * (i + 1)}")
+    assert merged.count(b"qzxqzx") == 1
+
+
 def test_url_rules_and_reputation(spark):
     pages = spark.createDataFrame(
         [(1, "http://A.Example.org/es/1?q"), (2, "https://x.org"), (3, None), (4, "no url"),
