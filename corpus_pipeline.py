@@ -24,8 +24,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Places of the documents' tokens in training sequences."""
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
+    """Training sequences with the tokens of the documents."""
+    return packing.sequences(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [("quality rules", good_documents), ("toxicity", clean_documents),

@@ -171,10 +171,14 @@ def pack(docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end_id: int =
 
 def sequences(docs: DataFrame, vocabulary: bytes, capacity: int = 2048,
               end_id: int = 0) -> DataFrame:
-    """The packed sequences themselves: (sequence_id, ids, doc_ids)."""
+    """The packed sequences themselves: (sequence_id, ids, pieces), where ``ids`` holds
+    little-endian unsigned 32-bit ids and ``pieces`` tells which part of which document
+    starts at each offset."""
     cut = stored(pieces(docs, vocabulary, capacity, end_id)
                  .withColumn("crc", F.crc32("ids")), "pieces")
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    parts = F.array_sort(F.collect_list(F.struct(
+        "offset", "doc_id", "piece", "start", "length", "ids")))
     return place(cut, capacity).groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["ids"])
-                                   ).alias("ids"), F.col("parts.doc_id").alias("doc_ids"))
+                                   ).alias("ids"),
+        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))

@@ -202,6 +202,22 @@ def test_elias_fano_selects(numbers):
     assert coded.all().tolist() == [coded.select(i) for i in range(len(numbers))] == numbers
 
 
+def test_pipeline_ends_with_the_tokens_of_whole_documents(docs, spark):
+    import corpus_pipeline
+
+    file = tokenizer_file("word_bpe_49k.json")
+    ids, starts = {}, {}
+    for row in corpus_pipeline.packed_sequences(spark, docs, "").collect():
+        assert 0 < len(row.ids) <= 4 * 2048
+        assert sum(p.length for p in row.pieces) * 4 == len(row.ids)
+        for p in row.pieces:
+            starts[p.doc_id, p.start] = row.ids[4 * p.offset:4 * (p.offset + p.length)]
+    for (doc, _), part in sorted(starts.items()):
+        ids[doc] = ids.get(doc, b"") + part
+    for r in docs.collect():
+        assert ids[r.doc_id] == encoder(file).encode([r.text or ""])[0] + bytes(4)
+
+
 def test_byte_pairs_equal_tiktoken(texts):
     import tiktoken
 
