@@ -9,8 +9,10 @@ import datetime as dt
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from stocklens.operators import demand_model
+from stocklens.operators.ranking import in_order
 from stocklens.plans.loading import run_load_by_names
 from stocklens.session import run_folder
 from stocklens.sources.tables import read_table
@@ -73,3 +75,15 @@ def test_nothing_to_learn_from_is_an_error(spark):
     sales = spark.createDataFrame([], "product_id long, sale_date date, quantity_sold int")
     with pytest.raises(ValueError, match="no sales"):
         demand_model.learn(products, sales, "2025-01-01", 30)
+
+
+def test_positions_need_no_second_shuffle(spark):
+    """Rows are moved once, when they are put in order; positions are then
+    counted in place."""
+    rows = spark.range(0, 3000, 1, 7).selectExpr("id", "(id * 7919) % 3001 AS place")
+    numbered = in_order(rows, [F.col("place"), F.col("id")])
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # of the ranges' row counts alone
+    got = [r.id for r in numbered.orderBy("position").collect()]
+    assert got == [r.id for r in rows.orderBy("place", "id").collect()]
+    assert sorted(r.position for r in numbered.collect()) == list(range(1, 3001))
