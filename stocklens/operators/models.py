@@ -2,9 +2,9 @@
 
 A model is a plain function ``model(x, y, future_x) -> predictions`` over
 NumPy arrays: ``x`` is the day offset of each observed date from ``as_of``
-(negative), ``y`` the daily total, ``future_x`` the offsets 1..H. It runs once
-per product inside ``applyInPandas`` on that product's daily series, which
-is bounded by the calendar rather than by the size of the sales table. A
+(negative), ``y`` the daily total, ``future_x`` the offsets 1..H. It runs on one
+product's daily series at a time, which is bounded by the calendar rather than by the size
+of the sales table; bands and rounding are computed for many products at once. A
 model that raises, or returns a wrong-sized or non-finite result or one that the
 forecasts table can't hold, fails for that product alone; the product then gets the statistical forecast, and
 ``model_used`` says which ran. A model is only fitted on at least two
@@ -14,6 +14,7 @@ distinct dates.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -23,27 +24,39 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.rounding import r2, r2_array
 from stocklens.operators import forecast as fc
-from stocklens.operators.common import materialize, ship_by_value
+from stocklens.operators.common import date_lit, materialize, ship_by_value
 from stocklens.operators.sales import daily_demand
 
-MODEL_SCHEMA = ("product_id long, forecast_date date, predicted_demand double, "
-                "confidence_lower double, confidence_upper double, model_accuracy double, "
-                "model_used string")
 LARGEST = 99_999_999.99  # what the stored forecasts can hold
 
 
+_last_line: dict = {}
+
+
 def least_squares(x: np.ndarray, y: np.ndarray, future_x: np.ndarray) -> np.ndarray:
-    """Ordinary least-squares line through the daily totals."""
-    if len(np.unique(x)) < 2:
-        raise ValueError("a line needs at least two distinct dates")
-    design = np.column_stack([np.ones_like(x), x])
-    (a, b), *_ = np.linalg.lstsq(design, y, rcond=None)
+    """Ordinary least-squares line through the daily totals. The last line is kept, as
+    its fitted values are asked for after its predictions."""
+    key = x.tobytes(), y.tobytes()
+    if key not in _last_line:
+        if not _several(x):
+            raise ValueError("a line needs at least two distinct dates")
+        design = np.ones((len(x), 2))
+        design[:, 1] = x
+        _last_line.clear()
+        _last_line[key] = np.linalg.lstsq(design, y, rcond=None)[0]
+    a, b = _last_line[key]
     return a + b * future_x
 
 
-def fit(model: Callable, x: np.ndarray, y: np.ndarray, future: np.ndarray) -> dict | None:
-    """The model's predictions with their band and accuracy; None where it fails."""
-    if len(np.unique(x)) < 2:
+def _several(x: np.ndarray) -> bool:
+    return len(x) > 1 and bool(x.min() < x.max())
+
+
+def fit(model: Callable, x: np.ndarray, y: np.ndarray, future: np.ndarray
+        ) -> tuple[np.ndarray, float, float] | None:
+    """The model's plain predictions, the mean of ``y`` and the root mean square error
+    of the fitted values; None where the model fails."""
+    if not _several(x):
         return None
     try:
         # Copies, as a model may change the arrays it is given.
@@ -52,42 +65,36 @@ def fit(model: Callable, x: np.ndarray, y: np.ndarray, future: np.ndarray) -> di
     except Exception:
         return None
     if raw.shape != future.shape or fitted.shape != y.shape or not (
-            np.all(np.isfinite(raw)) and np.all(np.isfinite(fitted))):
+            np.isfinite(raw).all() and np.isfinite(fitted).all()):
         return None
+    return raw, float(y.mean()), math.sqrt(((y - fitted) ** 2).mean())
+
+
+def bands(fits: list[tuple[np.ndarray, float, float]], days: int) -> dict[str, np.ndarray]:
+    """Predictions in cents with their band and accuracy, a row for each of the ``fits``;
+    ``fits_table`` tells which of them the forecasts table can hold."""
+    raw = np.array([f[0] for f in fits], dtype="float64").reshape(-1, days)
+    mean, rmse = np.array([f[1:] for f in fits], dtype="float64").reshape(-1, 2).T
     p = np.maximum(0.0, r2_array(np.clip(raw, None, LARGEST))) + 0.0
-    mean = float(y.mean())
-    rmse = float(np.sqrt(np.mean((y - fitted) ** 2)))
-    volatility = rmse / mean if mean > 0 else 1.0
-    delta = np.maximum(1.0, r2_array(np.clip(p * (0.18 + volatility * 0.05), None, LARGEST)))
+    volatility = np.divide(rmse, mean, out=np.ones_like(mean), where=mean > 0)
+    delta = np.maximum(1.0, r2_array(np.clip(p * (0.18 + volatility * 0.05)[:, None], None, LARGEST)))
     upper = r2_array(p + delta)
-    if upper.max() >= LARGEST:
-        return None
     return {"predicted_demand": p, "confidence_lower": np.maximum(0.0, r2_array(p - delta)) + 0.0,
             "confidence_upper": upper,
-            "model_accuracy": float(min(96.0, max(55.0, r2_array(95.0 - volatility * 12.0))))}
-
+            "model_accuracy": np.clip(r2_array(95.0 - volatility * 12.0), 55.0, 96.0),
+            "fits_table": upper.max(axis=1) < LARGEST}
 
-def _history(pdf: pd.DataFrame, as_of: dt.date) -> tuple[np.ndarray, np.ndarray]:
-    """Day offsets from ``as_of`` and totals, in order of the days."""
-    pdf = pdf[pdf["quantity"] >= 0].sort_values("sale_date")
-    return (np.array([(d - as_of).days for d in pdf["sale_date"]], dtype="float64"),
-            pdf["quantity"].to_numpy(dtype="float64"))
 
-
-def _runner(model: Callable, model_name: str, days: int, as_of: str):
-    origin = dt.date.fromisoformat(str(as_of)[:10])
-    columns = [c.split()[0] for c in MODEL_SCHEMA.split(", ")]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        found = fit(model, *_history(pdf, origin), np.arange(1, days + 1, dtype="float64"))
-        if found is None:
-            return pd.DataFrame(columns=columns)
-        return pd.DataFrame({
-            "product_id": int(pdf["product_id"].iloc[0]),
-            "forecast_date": [origin + dt.timedelta(days=d) for d in range(1, days + 1)],
-            **found, "model_used": model_name})[columns]
-
-    return run
+def _histories(products: DataFrame, sales_data: DataFrame, as_of) -> DataFrame:
+    """(product_id, x, y) of each active product with sales: day offsets from ``as_of``
+    and totals, in order of the days. An array has at most one value for a calendar day."""
+    active = products.where(F.col("is_active")).select("product_id")
+    return (daily_demand(sales_data).where(
+        "quantity >= 0 and sale_date is not null").join(active, "product_id", "left_semi")
+            .groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct(
+                F.datediff("sale_date", date_lit(as_of)).cast("double").alias("x"),
+                F.col("quantity").cast("double").alias("y")))).alias("days"))
+            .select("product_id", "days.x", "days.y"))
 
 
 def model_forecast(products: DataFrame, sales_data: DataFrame, days: int = 30,
@@ -95,19 +102,31 @@ def model_forecast(products: DataFrame, sales_data: DataFrame, days: int = 30,
                    model_name: str = "least_squares") -> DataFrame:
     """Per active product and day 1..H, the supplied model's forecast where
     it succeeds, else the statistical forecast."""
-    active = products.where(F.col("is_active")).select("product_id")
-    daily = daily_demand(sales_data).join(active, "product_id", "left_semi")
+    def run(batches):
+        future = np.arange(1, days + 1, dtype="float64")
+        for batch in batches:
+            found = [fit(model, x, y, future) for x, y in zip(batch["x"], batch["y"])]
+            made = np.array([f is not None for f in found], dtype=bool)
+            of = bands([f for f in found if f is not None], days)
+            held = of.pop("fits_table")
+            yield pd.DataFrame({"product_id": batch["product_id"].to_numpy()[made][held],
+                                **{name: pd.Series(list(values[held]), dtype=object)
+                                   for name, values in of.items()}})
+
+    daily = ("predicted_demand", "confidence_lower", "confidence_upper")
     # The fitted rows feed both the result and the fallback's anti join, so
     # the Python step is materialised once rather than run twice.
-    fitted = materialize(
-        daily.select("product_id", "sale_date", "quantity")
-        .groupBy("product_id").applyInPandas(_runner(model, model_name, days, as_of),
-                                             MODEL_SCHEMA))
+    fitted = materialize(_histories(products, sales_data, as_of).mapInPandas(
+        run, f"product_id long, {', '.join(f'{c} array<double>' for c in daily)}, model_accuracy double"))
+    rows = fitted.select("product_id", "model_accuracy", F.posexplode(F.arrays_zip(*daily)).alias(
+        "_i", "_e")).select(
+        "product_id", F.date_add(date_lit(as_of), F.col("_i") + 1).alias("forecast_date"),
+        *[F.col(f"_e.{c}") for c in daily], "model_accuracy", F.lit(model_name).alias("model_used"))
     stats = fc.demand_stats(products, sales_data)
     fallback = (fc.demand_forecast(stats, days, as_of)
-                .join(fitted.select("product_id").distinct(), "product_id", "left_anti")
+                .join(fitted.select("product_id"), "product_id", "left_anti")
                 .withColumn("model_used", F.lit("statistical")))
-    return fitted.unionByName(fallback.select(*fitted.columns))
+    return rows.unionByName(fallback.select(*rows.columns))
 
 
 def total_predictions(rows: DataFrame, name: str) -> DataFrame:
@@ -123,21 +142,23 @@ def backtest_model(products: DataFrame, sales_data: DataFrame, model: Callable,
     are fitted in one pass over its daily totals; those where the model fails have no row."""
     start = dt.date.fromisoformat(str(first_cutoff)[:10])
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x, y = _history(pdf, start - dt.timedelta(days=1))
-        rows = []
-        for week in range(cutoffs):
-            known = x <= 7 * week
-            found = fit(model, x[known] - 7 * week, y[known], np.arange(1, days + 1, dtype="float64"))
-            if found is not None:
-                rows.append((int(pdf["product_id"].iloc[0]), start + dt.timedelta(days=7 * week),
-                             float(found["predicted_demand"].sum())))
-        return pd.DataFrame(rows, columns=["product_id", "cutoff", "model_predicted"])
-
-    active = products.where(F.col("is_active")).select("product_id")
-    return (daily_demand(sales_data).join(active, "product_id", "left_semi")
-            .select("product_id", "sale_date", "quantity").groupBy("product_id")
-            .applyInPandas(run, "product_id long, cutoff date, model_predicted double"))
+    def run(batches):
+        future = np.arange(1, days + 1, dtype="float64")
+        for batch in batches:
+            keys, found = [], []
+            for product, x, y in zip(batch["product_id"], batch["x"], batch["y"]):
+                for week in range(cutoffs):
+                    known = np.searchsorted(x, 7 * week, "right")
+                    of = fit(model, x[:known] - 7 * week, y[:known], future)
+                    if of is not None:
+                        keys.append((product, start + dt.timedelta(days=7 * week)))
+                        found.append(of)
+            of = bands(found, days)
+            yield pd.DataFrame(keys, columns=["product_id", "cutoff"]).assign(
+                model_predicted=of["predicted_demand"].sum(axis=1))[of["fits_table"]]
+
+    return _histories(products, sales_data, start - dt.timedelta(days=1)).mapInPandas(
+        run, "product_id long, cutoff date, model_predicted double")
 
 
 def choose_model(products: DataFrame, sales_data: DataFrame, days: int = 30, as_of="2026-01-01",

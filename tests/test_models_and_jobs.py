@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stocklens.operators import forecast as fc
 from stocklens.operators import ledger as led
-from stocklens.operators.models import backtest_model, least_squares, model_forecast
+from stocklens.operators.models import backtest_model, bands, least_squares, model_forecast
 from stocklens.plans import jobs
 from stocklens.sources.tables import read_table, read_tables
 from tests.plain_ledger import WS, parse_int
@@ -210,3 +210,24 @@ def test_better_model_of_each_product_is_chosen(spark, small_root):
         assert r.statistical_error == pytest.approx(tested[pid], abs=0.0051)
         assert r.best_model == ("least_squares" if r.least_squares_error < r.statistical_error
                                 else "statistical")
+
+
+def test_products_are_fitted_in_batches_and_each_line_once(spark, small_root, monkeypatch):
+    products, sales = read_tables(spark, small_root, "products", "sales_data")
+    plan = backtest_model(products, sales, least_squares)._jdf.queryExecution().toString()
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+    solved, solve = [], np.linalg.lstsq
+    monkeypatch.setattr(np.linalg, "lstsq", lambda *a, **k: solved.append(1) or solve(*a, **k))
+    x, y = np.array([-9.0, -4.0, -1.0]), np.array([1.0, 6.0, 9.0])
+    assert np.allclose(least_squares(x, y, np.array([1.0, 2.0])), [11, 12])
+    assert np.allclose(least_squares(x, y, x), y) and len(solved) == 1
+
+
+def test_bands_of_many_fits_equal_those_of_each():
+    fits = [(np.array([1.006, -3.0]), 2.0, 0.5), (np.array([1e9, 2.0]), 0.0, 1.0)]
+    found = bands(fits, 2)
+    for i, of in enumerate(fits):
+        for name, values in bands([of], 2).items():
+            assert np.array_equal(found[name][i], values[0])
+    assert found["fits_table"].tolist() == [True, False]
+    assert found["predicted_demand"][0].tolist() == [1.01, 0.0]
