@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 from stocklens.operators.ledger import running_sums, seq_buckets
 
 STRETCH = 1_000_000  # units; each movement has at least one, which bounds a stretch's rows
+SORTED = 200_000  # movements that a task sorts at a time, about
+
+
+def sorting_tasks(tx: DataFrame) -> int:
+    """Tasks to sort the movements with, so that a task's memory stays the same however
+    many there are."""
+    usual = int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(usual, tx.count() // SORTED + 1)
 
 
 def fifo_profit(tx: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,10 +44,11 @@ def fifo_profit(tx: DataFrame, products: DataFrame) -> DataFrame:
         F.col("quantity").cast("long").alias("quantity"), "total_amount",
         F.date_format("transaction_date", "yyyy-MM").alias("month"),
         F.coalesce(cents(F.col("unit_price")), "own").alias("price"))
+    tasks = sorting_tasks(tx)
     moves = running_sums(
         moves.withColumn("paid", F.col("quantity") * F.col("price")),
         ["product_id", "transaction_type"], "transaction_id", {"upto": "quantity", "spent": "paid"},
-        seq_buckets(tx, "transaction_id"))
+        seq_buckets(tx, "transaction_id"), tasks)
 
     first = F.col("upto") - F.col("quantity")
     receipt = F.struct(first.alias("first"), "quantity", "price",
@@ -64,7 +73,7 @@ def fifo_profit(tx: DataFrame, products: DataFrame) -> DataFrame:
         "product_id", "stretch", F.max("_last").over(earlier).alias("carried"))
     inside = Window.partitionBy("product_id", "stretch").orderBy("at").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    priced = points.withColumn("_here", F.max("receipt").over(inside)).where("receipt is null").join(
+    priced = points.repartition(tasks, "product_id", "stretch").withColumn("_here", F.max("receipt").over(inside)).where("receipt is null").join(
         before, ["product_id", "stretch"]).withColumn("r", F.coalesce("_here", "carried"))
     into = F.col("at") - F.col("r.first")
     height = F.when(F.col("r").isNull(), F.col("at") * F.col("own")).otherwise(

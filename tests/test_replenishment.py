@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import defaultdict, deque
 from decimal import Decimal
 
@@ -181,3 +182,13 @@ def test_orders_cover_each_products_lead_time(spark, root):
         assert r.units_short >= need - 0.5 and r.order_quantity % lot == 0
         assert 0 < r.units_short <= r.order_quantity < r.units_short + lot
         assert r.order_cost == r.order_quantity * (p.unit_price if p.cost_price is None else p.cost_price)
+
+
+def test_profit_sorts_many_movements_in_more_tasks(spark, small_root, monkeypatch):
+    tx, products = read_tables(spark, small_root, "transactions", "products")
+    rows = tx.count()
+    monkeypatch.setattr(costing, "SORTED", rows // 300)
+    tasks = rows // (rows // 300) + 1
+    plan = costing.fifo_profit(tx, products)._jdf.queryExecution().toString()
+    for keys in ("transaction_type", "stretch"):
+        assert re.search(rf"hashpartitioning\([^()]*{keys}[^()]*, {tasks}\), REPARTITION_BY_NUM", plan)
