@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -46,10 +47,28 @@ def payload_digest(text: Column | str) -> Column:
     return digest(text)
 
 
+def packed(text: Column | str) -> Column:
+    """A text compressed, for its way to another task."""
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return pd.Series([zlib.compress(t.encode()) for t in texts], dtype=object)
+
+    return pack(text)
+
+
+def unpacked(data: Column | str) -> Column:
+    """The text that :func:`packed` was given."""
+    @F.pandas_udf("string")
+    def unpack(packs: pd.Series) -> pd.Series:
+        return pd.Series([zlib.decompress(p).decode() for p in packs], dtype=object)
+
+    return unpack(data)
+
+
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one record for each row of (page_id, url, html) under ``path``."""
-    rows = pages.select("page_id", "url", text_or_empty("html").alias("html")).withColumn(
-        "digest", payload_digest("html"))
+    html = text_or_empty("html")
+    rows = pages.select("page_id", "url", payload_digest(html).alias("digest"), packed(html).alias("packed"))
     first = stored(pages.select("page_id", payload_digest(text_or_empty("html")).alias("digest"))
                    .groupBy("digest").agg(F.min("page_id").alias("first")), "first-payloads")
     revisit = ~F.col("page_id").eqNullSafe(F.col("first"))
@@ -71,7 +90,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         header("Content-Type", F.lit("application/http; msgtype=response")),
         header("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n\r\n"), block)
-    rows.join(first, "digest").select(record.alias("record")).write.option(
+    rows.join(first, "digest").withColumn("html", unpacked("packed")).select(record.alias("record")).write.option(
         "lineSep", END.decode()).text(path)
 
 

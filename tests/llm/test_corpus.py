@@ -298,6 +298,13 @@ def test_archives_round_trip(spark, docs):
         assert got[r.page_id].record_type == ("response" if first == r.page_id else "revisit")
 
 
+def test_pages_are_packed_on_their_way_to_an_archive(spark):
+    texts = spark.createDataFrame([("",), ("<p>\u00e4\U0001f600</p>" * 400,)], "html string")
+    got = texts.select("html", warc.packed("html").alias("packed")).select(
+        "html", "packed", warc.unpacked("packed").alias("again")).collect()
+    assert all(r.again == r.html for r in got) and max(len(r.packed) for r in got) < 200
+
+
 def test_archives_keep_pages_whose_url_holds_a_magic(spark):
     urls = ["http://a.org/", "http://a.org/WARC/1.1", "http://a.org/?q=WARC/1.0&r=WARC/1.&s", None]
     pages = spark.createDataFrame(
