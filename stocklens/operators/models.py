@@ -122,10 +122,9 @@ def model_forecast(products: DataFrame, sales_data: DataFrame, days: int = 30,
         "_i", "_e")).select(
         "product_id", F.date_add(date_lit(as_of), F.col("_i") + 1).alias("forecast_date"),
         *[F.col(f"_e.{c}") for c in daily], "model_accuracy", F.lit(model_name).alias("model_used"))
-    stats = fc.demand_stats(products, sales_data)
-    fallback = (fc.demand_forecast(stats, days, as_of)
-                .join(fitted.select("product_id"), "product_id", "left_anti")
-                .withColumn("model_used", F.lit("statistical")))
+    rest = products.join(fitted.select("product_id"), "product_id", "left_anti")
+    fallback = fc.demand_forecast(fc.demand_stats(rest, sales_data), days, as_of).withColumn(
+        "model_used", F.lit("statistical"))
     return rows.unionByName(fallback.select(*rows.columns))
 
 

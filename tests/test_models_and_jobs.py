@@ -231,3 +231,13 @@ def test_bands_of_many_fits_equal_those_of_each():
             assert np.array_equal(found[name][i], values[0])
     assert found["fits_table"].tolist() == [True, False]
     assert found["predicted_demand"][0].tolist() == [1.01, 0.0]
+
+
+def test_statistics_are_made_only_where_the_model_fails(spark, monkeypatch):
+    products, sales = _inputs(spark, {1: [(1, 2), (2, 4)], 2: [(3, 4)], 3: []})
+    asked, stats = [], fc.demand_stats
+    monkeypatch.setattr(fc, "demand_stats", lambda p, s: asked.append(p) or stats(p, s))
+    rows = model_forecast(products, sales, 7, AS_OF.isoformat())
+    assert {(r.product_id, r.model_used) for r in rows.collect()} == {
+        (1, "least_squares"), (2, "statistical"), (3, "statistical")}
+    assert sorted(r.product_id for r in asked[0].collect()) == [2, 3]
