@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from stocklens.session import run_folder
 
 
 BATCH_ROWS = 1000  # texts that a Python worker holds at a time
+_written: ContextVar[tuple[list[str], ...]] = ContextVar("written", default=())
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -26,7 +30,25 @@ def scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stored` writes in this block when it ends.
+
+    Tables stored with ``keep`` outlive the block; they belong to the block around it,
+    if there is one. After an error all tables stay.
+    """
+    folders: list[str] = []
+    before = _written.set((*_written.get(), folders))
+    try:
+        yield
+    finally:
+        _written.reset(before)
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so
@@ -35,6 +57,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     small_batches(df.sparkSession)
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
+    blocks = _written.get()[:-1] if keep else _written.get()
+    if blocks:
+        blocks[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

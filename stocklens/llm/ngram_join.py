@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklens.llm.common import stored, text_or_empty
+from stocklens.llm.common import passing_tables, stored, text_or_empty
 from stocklens.llm.components import components
 from stocklens.llm.shingles import mix, shingle_sets
 
@@ -189,20 +189,36 @@ def _grouped_sets(docs: DataFrame, size: int, percent: int, frequent: int,
                   by_id: bool) -> tuple[DataFrame, DataFrame]:
     """The signatures of all rows, and for each different set its smallest id and
     the ``root`` of its group. ``by_id`` also links the sets of one id."""
+    spark = docs.sparkSession
+    with passing_tables(spark):
+        rows, groups, roots = _roots(docs, size, percent, frequent, by_id)
+        return stored(rows, "sets-of-rows", keep=True), stored(groups.select(
+            *KEYS, "doc", "doc_id").join(roots.withColumnRenamed("node", "doc"), "doc", "left").select(
+            *KEYS, "doc_id", F.coalesce("root", "doc").alias("root")), "groups", keep=True)
+
+
+def _roots(docs: DataFrame, size: int, percent: int, frequent: int,
+           by_id: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The keys of all rows' sets, the different sets, and the root of each linked one."""
+    spark = docs.sparkSession
     listed = frequent_grams(docs, size, frequent)
-    rows = stored(signatures(docs, size, percent, listed), "signatures")
     # Documents without n-grams and those of unknown id stay by themselves.
-    alike = rows.where("n > 0 and doc_id is not null")
-    # Each different set gets a number, kept by the written table.
-    groups = stored(alike.groupBy(*KEYS).agg(
-        F.min("doc_id").alias("doc_id"), F.first("spare").alias("spare"),
-        F.first("prefix").alias("prefix")).withColumn(
-        "doc", F.monotonically_increasing_id()), "equal-sets")
+    grouped = "n > 0 and doc_id is not null"
+    with passing_tables(spark):
+        signed = stored(signatures(docs, size, percent, listed), "signatures")
+        rows = stored(signed.select("doc_id", *KEYS), "sets-of-rows", keep=True)
+        # Each different set gets a number, kept by the written table.
+        groups = stored(signed.where(grouped).groupBy(*KEYS).agg(
+            F.min("doc_id").alias("doc_id"), F.first("spare").alias("spare"),
+            F.first("prefix").alias("prefix")).withColumn(
+            "doc", F.monotonically_increasing_id()), "equal-sets", keep=True)
+    alike = rows.where(grouped)
     postings = groups.select("doc", "n", F.explode("prefix").alias("gram"))
     counts = stored(postings.groupBy("gram").count().where("count > 1"), "gram-counts")
-    pairs, dense = candidates(groups, postings, counts, frequent, percent)
-    pairs = stored(pairs, "candidate-pairs")
-    dense = stored(dense, "dense-documents")
+    with passing_tables(spark):
+        pairs, dense = candidates(groups, postings, counts, frequent, percent)
+        pairs = stored(pairs, "candidate-pairs", keep=True)
+        dense = stored(dense, "dense-documents", keep=True)
     named = groups.select("doc", "doc_id", "key1")
     chosen = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).union(
         dense.select("doc")).distinct().join(named, "doc")
@@ -217,9 +233,9 @@ def _grouped_sets(docs: DataFrame, size: int, percent: int, frequent: int,
         busy = counts.where(F.col("count") >= frequent)
         outside = postings.join(dense.select("doc"), "doc", "left_anti").select(
             F.col("doc").alias("b"), F.col("n").alias("n2"), "gram")
-        mixed = (_grams(family, listed).join(busy, "gram", "left_anti")
-                 .join(outside, "gram").where(_near_sizes(percent))
-                 .select(F.col("doc").alias("a"), "b").distinct())
+        mixed = stored(_grams(family, listed).join(busy, "gram", "left_anti")
+                       .join(outside, "gram").where(_near_sizes(percent))
+                       .select(F.col("doc").alias("a"), "b").distinct(), "mixed-pairs")
         crowd = stored(_grams(family, listed, percent), "dense-grams")
         heads = crowd.groupBy("gram").agg(F.min_by("doc", F.xxhash64("doc", "gram")).alias("a"))
         star = crowd.join(heads, "gram").where("a <> doc").select(
@@ -246,10 +262,7 @@ def _grouped_sets(docs: DataFrame, size: int, percent: int, frequent: int,
     if differences is not None:
         left = left.union(_still_apart(differences, roots, percent))
     links = links.union(linked(left, sets, percent))
-    roots = components(links)
-    return rows, stored(groups.select(*KEYS, "doc", "doc_id").join(
-        roots.withColumnRenamed("node", "doc"), "doc", "left").select(
-        *KEYS, "doc_id", F.coalesce("root", "doc").alias("root")), "groups")
+    return rows, groups, components(links)
 
 
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -16,6 +16,8 @@ Only the id and text columns are read.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -27,10 +29,13 @@ from stocklens.llm.tokens import encoder
 RANKED = 50_000  # pieces of one length that are ranked by one task
 
 
-def pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int) -> DataFrame:
-    """(doc_id, piece, start, length, ids) of every document's pieces.
+def pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int,
+           with_ids: bool = False) -> DataFrame:
+    """(doc_id, piece, start, length, crc, packed) of every document's pieces.
 
-    ``ids`` holds little-endian unsigned 32-bit ids, with the end id last.
+    ``crc`` is the checksum of little-endian unsigned 32-bit ids, with the end id last.
+    ``packed`` holds these ids compressed, for their way to other tasks; it is null
+    unless ``with_ids``.
     """
     last = np.array([end_id], "<u4").tobytes()
 
@@ -42,11 +47,12 @@ def pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int) -> Da
                 ids += last
                 for at in range(0, len(ids), 4 * capacity):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc, at // (4 * capacity), at // 4, len(part) // 4, part))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                    rows.append((doc, at // (4 * capacity), at // 4, len(part) // 4,
+                                 zlib.crc32(part), zlib.compress(part, 1) if with_ids else None))
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "crc", "packed"])
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
+        cut, "doc_id long, piece int, start long, length long, crc long, packed binary")
 
 
 class CapacityTree:
@@ -164,9 +170,7 @@ def place(cut: DataFrame, capacity: int) -> DataFrame:
 def pack(docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """One row per piece of every document with its place in a sequence and
     the checksum of its ids."""
-    cut = stored(pieces(docs, vocabulary, capacity, end_id)
-                 .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("crc")), "pieces")
-    return place(cut, capacity)
+    return place(stored(pieces(docs, vocabulary, capacity, end_id).drop("packed"), "pieces"), capacity)
 
 
 def sequences(docs: DataFrame, vocabulary: bytes, capacity: int = 2048,
@@ -174,11 +178,13 @@ def sequences(docs: DataFrame, vocabulary: bytes, capacity: int = 2048,
     """The packed sequences themselves: (sequence_id, ids, pieces), where ``ids`` holds
     little-endian unsigned 32-bit ids and ``pieces`` tells which part of which document
     starts at each offset."""
-    cut = stored(pieces(docs, vocabulary, capacity, end_id)
-                 .withColumn("crc", F.crc32("ids")), "pieces")
+    @F.pandas_udf("binary")
+    def joined(parts: pd.Series) -> pd.Series:
+        return pd.Series([b"".join(map(zlib.decompress, p)) for p in parts], dtype=object)
+
+    cut = stored(pieces(docs, vocabulary, capacity, end_id, with_ids=True), "pieces")
     parts = F.array_sort(F.collect_list(F.struct(
-        "offset", "doc_id", "piece", "start", "length", "ids")))
+        "offset", "doc_id", "piece", "start", "length", "packed")))
     return place(cut, capacity).groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["ids"])
-                                   ).alias("ids"),
-        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+        "sequence_id", joined("parts.packed").alias("ids"),
+        F.transform("parts", lambda p: p.dropFields("packed")).alias("pieces"))

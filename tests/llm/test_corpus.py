@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -30,7 +31,7 @@ from stocklens.llm import (
 )
 from stocklens.llm.common import tokenizer_file
 from stocklens.llm.tokens import encoder
-from stocklens.session import run_folder
+from stocklens.session import checkpoint_root, run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n ", "one", "a b c", "a  b\nc", "é" * 300, "same line here\nsame line here\nx",
@@ -155,6 +156,15 @@ def test_keep_one_drops_no_other_text_of_an_id(spark):
     assert sorted(got, key=str) == sorted([*rows[:2], *rows[5:]], key=str)
 
 
+def test_keep_one_leaves_no_large_tables_behind(spark, docs):
+    """Only small tables of ids and keys, which the result reads, stay on disk."""
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.glob("*"))
+    assert ngram_join.keep_one(docs, 4, 85).count() > 0
+    left = {p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before}
+    assert left == {"sets-of-rows", "groups", "kept-sets", "ids-of-several-sets"}
+
+
 def test_encoder_equals_library(texts):
     code = encoder(tokenizer_file("word_bpe_49k.json"))
     plain = [t or "" for _, t in texts] + ["<|endoftext|> a<|endoftext|>b", "x́$$", "É'LL"]
@@ -182,6 +192,14 @@ def test_packing_is_whole_and_tight(docs):
     assert len(taken) == len(rooms)
 
 
+def test_ids_are_compressed_on_their_way_to_a_sequence(docs):
+    rows = packing.pieces(docs, tokenizer_file("word_bpe_49k.json"), 2048, 0, with_ids=True).collect()
+    for r in rows:
+        ids = zlib.decompress(r.packed)
+        assert (len(ids), zlib.crc32(ids)) == (4 * r.length, r.crc)
+    assert 2 * sum(len(r.packed) for r in rows) < sum(4 * r.length for r in rows)
+
+
 def test_token_files_round_trip(spark, docs, texts):
     file, path = tokenizer_file("word_bpe_49k.json"), run_folder(spark, "test-tokens")
     token_files.write_token_files(docs, file, path)
